@@ -52,22 +52,22 @@ def drop_run(df: DataFrame) -> DataFrame:
     return df.drop("ALLRUN")
 
 
-def label_columns(df: DataFrame) -> list[str]:
-    """The text label columns of a cube: every column but the measure."""
-    return [c for c in df.columns if c != "Value"]
+def label_columns(df: DataFrame, carry: Sequence[str] = ()) -> list[str]:
+    """The text label columns of a cube: every column but the measure and carried ones."""
+    return [c for c in df.columns if c != "Value" and c not in carry]
 
 
-def labels_to_string(df: DataFrame) -> DataFrame:
+def labels_to_string(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Cast every label column to text, so years convert by label, not by code."""
-    return df.withColumns({c: F.col(c).cast("string") for c in label_columns(df)})
+    return df.withColumns({c: F.col(c).cast("string") for c in label_columns(df, carry)})
 
 
-def trim_labels(df: DataFrame, whitespace: str = ASCII) -> DataFrame:
+def trim_labels(df: DataFrame, whitespace: str = ASCII, carry: Sequence[str] = ()) -> DataFrame:
     """Trim both ends of every text column, by the ASCII or the Unicode rule."""
     if whitespace == NONE:
         return df
     trim = labels.trim_unicode if whitespace == UNICODE else labels.trim_ascii
-    return df.withColumns({c: trim(c) for c in label_columns(df)})
+    return df.withColumns({c: trim(c) for c in label_columns(df, carry)})
 
 
 def coerce_types(df: DataFrame) -> DataFrame:
@@ -85,11 +85,14 @@ def check_core(df: DataFrame, extra: Sequence[str] = ()) -> None:
         raise MissingColumnsError(missing)
 
 
-def select_core(df: DataFrame, keep_run: bool = False) -> DataFrame:
-    """Keep the nine core columns (and ``ALLRUN`` if asked) in canonical order."""
+def select_core(df: DataFrame, keep_run: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """Keep the nine core columns (and ``ALLRUN`` if asked) in canonical order.
+
+    Columns named in ``carry`` are kept first, unchanged.
+    """
     extra = ("ALLRUN",) if keep_run else ()
-    check_core(df, extra)
-    return df.select(*extra, *codes.CORE_COLUMNS)
+    check_core(df, (*carry, *extra))
+    return df.select(*carry, *extra, *codes.CORE_COLUMNS)
 
 
 def alias_region(df: DataFrame) -> DataFrame:
@@ -102,17 +105,20 @@ def alias_region_substring(df: DataFrame) -> DataFrame:
     return df.withColumn("ANYREGION", labels.region_alias_substring("ANYREGION"))
 
 
-def clean_cube(df: DataFrame, whitespace: str = ASCII, keep_run: bool = False) -> DataFrame:
+def clean_cube(
+    df: DataFrame, whitespace: str = ASCII, keep_run: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Clean and type a labelled or unlabelled export as the report rules expect.
 
     Returns ``VAR_ID .. ALLSCEN3`` (trimmed text), ``Year`` int and ``Value``
-    double, one row per input row; ``ALLRUN`` first when ``keep_run``.
+    double, one row per input row; ``ALLRUN`` first when ``keep_run``, and the
+    ``carry`` columns before everything, unchanged.
     """
     df = rename_present(name_unlabelled(df))
     if not keep_run:
         df = drop_run(df)
-    df = select_core(df, keep_run)
-    df = trim_labels(labels_to_string(df), whitespace)
+    df = select_core(df, keep_run, carry)
+    df = trim_labels(labels_to_string(df, carry), whitespace, carry)
     return coerce_types(alias_region(df))
 
 

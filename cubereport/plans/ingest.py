@@ -41,13 +41,14 @@ def roles(columns: list[str]) -> dict[str, str]:
     return mapping
 
 
-def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split an export into accepted typed rows and rejected raw rows with a reason.
 
     Labels are trimmed of space, tab, CR and LF, ``World`` becomes ``WLD`` and
     the year is read as a decimal number truncated to int. A row is rejected
     with ``null_label`` when one of the seven labels is NULL, otherwise with
-    ``bad_year`` when its year does not read as an int.
+    ``bad_year`` when its year does not read as an int. Columns in ``carry``
+    lead the accepted rows unchanged.
     """
     role = roles(raw.columns)
     missing = [c for c in ("ALLRUN", *codes.CORE_COLUMNS) if c not in role]
@@ -61,7 +62,7 @@ def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     for c in codes.LABEL_COLUMNS:
         any_null = any_null | typed[c].isNull()
     reason = F.when(any_null, F.lit(NULL_LABEL)).when(typed["Year"].isNull(), F.lit(BAD_YEAR))
-    accepted = raw.filter(reason.isNull()).select(*[typed[c].alias(c) for c in ACCEPTED_COLUMNS])
+    accepted = raw.filter(reason.isNull()).select(*carry, *[typed[c].alias(c) for c in ACCEPTED_COLUMNS])
     rejected = raw.filter(reason.isNotNull()).select(*raw.columns, reason.alias("reason"))
     return accepted, rejected
 

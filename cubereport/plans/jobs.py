@@ -21,6 +21,7 @@ from cubereport.plans.profiles import LEGACY, STANDARD
 from cubereport.session import fresh_dir
 from cubereport.sinks import csv
 from cubereport.sources import scan
+from cubereport.streaming import deliveries as streams
 
 LABELLED_EXPORT = "output_ag"
 UNLABELLED_EXPORT = "output_ag_uni"
@@ -317,3 +318,36 @@ def upsert_report_by_scenario(spark: SparkSession, data_dir: str, model: str = c
 def report_diff_vs_published(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:
     return publish.diff_vs_published(published(spark, data_dir), report_standard(spark, data_dir, model))
 
+
+# Streams.
+
+def _batch_stream(spark: SparkSession, data_dir: str):
+    source = table_path(data_dir, BATCH_EXPORT)
+    schema = scan.batches_schema(spark, source)
+    return streams.delivery_stream(spark, source, schema, files_per_trigger=1), schema
+
+
+def stream_cube_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current content of every run, maintained by a stream of delivery batches."""
+    folder = fresh_dir(spark, "stream-current")
+    stream, schema = _batch_stream(spark, data_dir)
+    streams.run_stream(stream, streams.CurrentCubeUpsert(folder), folder + "/_checkpoint")
+    return streams.read_current(spark, folder, schema)
+
+
+def stream_report_standard(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL,
+                           scenarios: Sequence[str] = ()) -> DataFrame:
+    """The standard report, maintained per run by a stream of delivery batches."""
+    folder = fresh_dir(spark, "stream-report")
+    stream, _ = _batch_stream(spark, data_dir)
+    streams.run_stream(stream, streams.ReportUpsert(folder), folder + "/_checkpoint")
+    return streams.read_report(spark, folder, model, scenarios)
+
+
+def stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row validated as it streams in; the accepted table."""
+    folder = fresh_dir(spark, "stream-ingest")
+    stream, _ = _batch_stream(spark, data_dir)
+    streams.run_stream(stream, streams.IngestAppend(folder), folder + "/_checkpoint")
+    return streams.read_accepted(spark, folder)
+

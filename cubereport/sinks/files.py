@@ -20,6 +20,10 @@ class FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self.path(p)))
 
+    def is_file(self, p: str) -> bool:
+        path = self.path(p)
+        return bool(self._fs.exists(path) and self._fs.getFileStatus(path).isFile())
+
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self.path(p))
 

@@ -33,6 +33,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "emptyValue": "",
     "lineSep": "\n",
 }
 

@@ -103,11 +103,34 @@ def read_declared(
         if fmt == "csv":
             reader = (reader.option("header", True).option("escape", '"')
                       .option("multiLine", True).option("mode", "FAILFAST"))
-        return reader.format(fmt).load(path)
+        return balance_input(reader.format(fmt).load(path))
     except AnalysisException as exc:
         raise CubeReadError(f"Failed to read {os.path.basename(path.rstrip('/'))}: {exc}") from exc
 
 
+BALANCE_SETTING = "cubereport.balanceInput"
+
+
+def balance_input(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over all cores of the cluster.
+
+    A large export is read in many more splits than there are cores and is
+    returned unchanged. An export read in fewer splits than half the cores (a
+    small file, or a file stored as one row group, which cannot be split) is
+    spread round-robin over all cores, so that cleaning and rules run in
+    parallel; the spread rows are shared by every branch of the plan that reads
+    them. Setting ``cubereport.balanceInput`` to ``false`` turns this off.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(BALANCE_SETTING, "true").lower() != "true":
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    splits = df._jdf.rdd().getNumPartitions()
+    if splits * 2 > cores:
+        return df
+    return df.repartition(cores)
+
+
 def detect_layout(columns: list[str]) -> str:
     """``unlabelled`` if the first nine names all start with ``uni_``, else ``labelled``."""
     first = columns[:9]

@@ -45,9 +45,20 @@ def trim_ascii(c: str | Column) -> Column:
     return trim_chars(c, ASCII_BLANKS)
 
 
+# The ASCII members of UNICODE_BLANKS: tab, LF, VT, FF, CR and space.
+ASCII_WHITE_SPACE = "\u0009\u000a\u000b\u000c\u000d\u0020"
+
+
 def trim_unicode(c: str | Column) -> Column:
-    """Unicode trimming: all white space at both ends, U+00A0 included."""
-    return trim_chars(c, UNICODE_BLANKS)
+    """Unicode trimming: all white space at both ends, U+00A0 included.
+
+    A label of ASCII characters only (one byte per character) can carry only
+    ASCII white space, so it is trimmed with the six-character set; the full
+    set is searched only for labels holding other characters.
+    """
+    s = _col(c)
+    return F.when(F.length(s) == F.octet_length(s), trim_chars(s, ASCII_WHITE_SPACE)).otherwise(
+        trim_chars(s, UNICODE_BLANKS))
 
 
 def read_year(label: str | Column) -> Column:

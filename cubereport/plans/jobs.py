@@ -13,10 +13,11 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cubereport.functions import codes
 from cubereport.operators import audit, clean, deliveries, publish, report, rules
-from cubereport.plans import ingest, reports
+from cubereport.plans import ingest, reports, run
 from cubereport.plans.profiles import LEGACY, STANDARD
 from cubereport.session import fresh_dir
 from cubereport.sinks import csv
@@ -209,6 +210,30 @@ def write_report_csv(spark: SparkSession, data_dir: str, model: str = codes.DEFA
     return csv.read_report_csv(spark, target)
 
 
+def scan_symbol(spark: SparkSession, data_dir: str, symbol: str = "OUTPUT_AG") -> DataFrame:
+    """The model-output symbol of an exported result container, as exported."""
+    return scan.scan_symbol(spark, data_dir, symbol)
+
+
+def write_dated_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard preset run end to end into a fresh folder, its dated file read back."""
+    folder = fresh_dir(spark, "dated-report")
+    result = run.run_preset(spark, "standard", table_path(data_dir, LABELLED_EXPORT), folder)
+    return csv.read_report_csv(spark, result.files[0])
+
+
+def write_per_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy preset run end to end into a fresh folder, every scenario file read back.
+
+    Each row carries the name of the file it was read from (file metadata
+    gives it percent-encoded; ``+`` is protected before decoding).
+    """
+    prefix = fresh_dir(spark, "scenario-files") + "/"
+    result = run.run_preset(spark, "legacy", table_path(data_dir, LEGACY_EXPORT), prefix)
+    return (csv.read_scenario_file(spark, list(result.files))
+            .withColumn("file_name", F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))))
+
+
 # Audits.
 
 def label_whitespace_audit(spark: SparkSession, data_dir: str) -> DataFrame:

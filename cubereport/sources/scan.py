@@ -109,6 +109,7 @@ def read_declared(
 
 
 BALANCE_SETTING = "cubereport.balanceInput"
+BALANCE_MIN_BYTES = "cubereport.balanceMinBytes"
 
 
 def balance_input(df: DataFrame) -> DataFrame:
@@ -116,10 +117,12 @@ def balance_input(df: DataFrame) -> DataFrame:
 
     A large export is read in many more splits than there are cores and is
     returned unchanged. An export read in fewer splits than half the cores (a
-    small file, or a file stored as one row group, which cannot be split) is
-    spread round-robin over all cores, so that cleaning and rules run in
-    parallel; the spread rows are shared by every branch of the plan that reads
-    them. Setting ``cubereport.balanceInput`` to ``false`` turns this off.
+    file stored as one row group cannot be split) is spread round-robin over
+    all cores, so that cleaning and rules run in parallel; the spread rows are
+    shared by every branch of the plan that reads them. Inputs smaller than
+    ``cubereport.balanceMinBytes`` (by default ``spark.sql.files.openCostInBytes``)
+    are not worth a shuffle and stay as read. Setting ``cubereport.balanceInput``
+    to ``false`` turns this off.
     """
     spark = df.sparkSession
     if spark.conf.get(BALANCE_SETTING, "true").lower() != "true":
@@ -128,9 +131,22 @@ def balance_input(df: DataFrame) -> DataFrame:
     splits = df._jdf.rdd().getNumPartitions()
     if splits * 2 > cores:
         return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    least = spark.conf.get(BALANCE_MIN_BYTES, None) or spark.conf.get("spark.sql.files.openCostInBytes", "4194304")
+    if size < _bytes(least):
+        return df
     return df.repartition(cores)
 
 
+def _bytes(setting: str) -> int:
+    """A Spark size setting (``4194304``, ``4m``, ``4MB``) in bytes."""
+    text = setting.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def detect_layout(columns: list[str]) -> str:
     """``unlabelled`` if the first nine names all start with ``uni_``, else ``labelled``."""
     first = columns[:9]

@@ -78,11 +78,21 @@ def test_current_cube_decides_on_batch_summary(spark, small_dir):
 
 
 def test_under_split_input_is_spread_once(spark, small_dir):
+    spark.conf.set(scan.BALANCE_SETTING, "true")
+    spark.conf.set(scan.BALANCE_MIN_BYTES, "1k")
+    try:
+        raw = jobs.raw_cube(spark, small_dir)
+        assert raw.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        text = plan_text(jobs.report_standard(spark, small_dir))
+        assert text.count("RoundRobinPartitioning") == 2 and shuffles(text) == 3
+    finally:
+        spark.conf.unset(scan.BALANCE_MIN_BYTES)
+
+
+def test_tiny_input_is_not_spread(spark, small_dir):
     spark.conf.set(scan.BALANCE_SETTING, "true")
     raw = jobs.raw_cube(spark, small_dir)
-    assert raw.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    text = plan_text(jobs.report_standard(spark, small_dir))
-    assert text.count("RoundRobinPartitioning") == 2 and shuffles(text) == 3
+    assert raw.rdd.getNumPartitions() == 1
 
 
 def test_well_split_input_is_left_alone(spark, small_dir):

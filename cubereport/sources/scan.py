@@ -117,9 +117,11 @@ def balance_input(df: DataFrame) -> DataFrame:
 
     A large export is read in many more splits than there are cores and is
     returned unchanged. An export read in fewer splits than half the cores (a
-    file stored as one row group cannot be split) is spread round-robin over
-    all cores, so that cleaning and rules run in parallel; the spread rows are
-    shared by every branch of the plan that reads them. Inputs smaller than
+    file stored as one row group cannot be split) is spread over all cores by
+    a hash of each row's own columns, so that cleaning and rules run in
+    parallel; the spread rows are shared by every branch of the plan that reads
+    them. A hash spread is deterministic under task retries without the local
+    sort a round-robin spread needs for that. Inputs smaller than
     ``cubereport.balanceMinBytes`` (by default ``spark.sql.files.openCostInBytes``)
     are not worth a shuffle and stay as read. Setting ``cubereport.balanceInput``
     to ``false`` turns this off.
@@ -135,7 +137,7 @@ def balance_input(df: DataFrame) -> DataFrame:
     least = spark.conf.get(BALANCE_MIN_BYTES, None) or spark.conf.get("spark.sql.files.openCostInBytes", "4194304")
     if size < _bytes(least):
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *df.columns)
 
 
 def _bytes(setting: str) -> int:

@@ -84,7 +84,7 @@ def test_under_split_input_is_spread_once(spark, small_dir):
         raw = jobs.raw_cube(spark, small_dir)
         assert raw.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
         text = plan_text(jobs.report_standard(spark, small_dir))
-        assert text.count("RoundRobinPartitioning") == 2 and shuffles(text) == 3
+        assert shuffles(text) == 3 and text.count("FileScan parquet") == 2
     finally:
         spark.conf.unset(scan.BALANCE_MIN_BYTES)
 

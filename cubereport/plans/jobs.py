@@ -376,3 +376,11 @@ def stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.run_stream(stream, streams.IngestAppend(folder), folder + "/_checkpoint")
     return streams.read_accepted(spark, folder)
 
+
+def stream_deliveries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delivery volume maintained by a stream of delivery batches."""
+    folder = fresh_dir(spark, "stream-daily")
+    stream, _ = _batch_stream(spark, data_dir)
+    streams.run_stream(stream, streams.DailyVolume(folder), folder + "/_checkpoint")
+    return streams.read_daily(spark, folder)
+

@@ -157,6 +157,43 @@ def read_report(spark: SparkSession, folder: str, model: str = codes.DEFAULT_MOD
     return reports.filter_report(shaped, STANDARD, scenarios)
 
 
+DAILY = "daily"
+
+
+class DailyVolume:
+    """``foreachBatch`` function keeping per-batch delivery summaries by batch.
+
+    Each micro-batch writes one summary row per delivery batch it holds (its
+    run, UTC delivery day and row count) into that batch's partition, so a
+    batch arriving late still counts in its own day and a replay rewrites the
+    same partitions. ``read_daily`` totals the summaries per day.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __call__(self, micro: DataFrame, epoch_id: int) -> None:
+        summary = deliveries.batch_summary(micro).withColumn("day", deliveries.delivery_day())
+        _overwrite(summary, posixpath.join(self.folder, DAILY), "batch_id")
+
+
+DAILY_SCHEMA = T.StructType([
+    T.StructField("ALLRUN", T.StringType()), T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("rows", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def read_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches, runs and rows delivered per UTC day, over every summary written so far."""
+    summary = spark.read.schema(DAILY_SCHEMA).parquet(posixpath.join(folder, DAILY))
+    return summary.groupBy("day").agg(
+        F.count_distinct("batch_id").alias("batches"),
+        F.count_distinct("ALLRUN").alias("runs"),
+        F.sum("rows").cast("long").alias("rows"),
+    )
+
+
 class IngestAppend:
     """``foreachBatch`` function validating every delivered row.
 

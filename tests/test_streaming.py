@@ -118,3 +118,14 @@ def test_stream_ingest_validates_every_row(spark, scratch):
     schema = spark.createDataFrame([], DDL).schema
     quarantine = streams.read_quarantine(spark, out, schema).collect()
     assert sorted(x.reason for x in quarantine) == ["bad_year", "null_label"]
+
+
+def test_daily_volume_counts_late_batches_in_their_day(spark, scratch):
+    late = delivery(8, "4", -30, [r("food", 1.0), r("food", 1.0)])
+    land(spark, scratch + "/in", BATCHES + [late])
+    out = scratch + "/out"
+    streams.run_stream(stream_of(spark, scratch + "/in"), streams.DailyVolume(out), scratch + "/ckpt")
+    got = spark_rows(streams.read_daily(spark, out))
+    want = spark_rows(deliveries.deliveries_per_day(all_rows(spark, BATCHES + [late])))
+    assert diff(got, want) is None
+    assert sorted(x[0] for x in got) == [dt.date(2026, 4, 30), dt.date(2026, 5, 1)]

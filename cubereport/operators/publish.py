@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubereport.functions import codes
+from cubereport.sources.scan import REPORT_SCHEMA
 
 KEY = ("Scenario", "Region", "Item", "Variable", "Year", "Unit")
 RELATIVE_TOLERANCE = 1e-9
@@ -25,6 +26,24 @@ def upsert_by_scenario(published: DataFrame, new: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(new.select(*cols))
 
 
+def upsert_table(new: DataFrame, table: str) -> None:
+    """Replace the scenarios of ``new`` in a published table stored partitioned by Scenario.
+
+    Dynamic partition overwrite rewrites exactly the scenario partitions that
+    ``new`` holds and leaves every other scenario untouched. Spark stages the
+    written files and moves them into place only when the job commits, so a
+    failed run leaves the table as it was, and a rerun with the same report
+    writes the same partitions again.
+    """
+    (new.select(*codes.TEMPLATE_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("Scenario").parquet(table))
+
+
+def read_table(spark, table: str) -> DataFrame:
+    """A Scenario-partitioned published table, columns in template order."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(table).select(*codes.TEMPLATE_COLUMNS)
+
+
 def _values(side: str):
     """Values of one side of a key, NULLs first, ascending, NaN last."""
     tagged = F.when(F.col("side") == F.lit(side), F.struct(F.col("Value").alias("v")))

@@ -313,7 +313,15 @@ def quarantine_cube_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Deliveries.
 
 def current_cube_from_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.current_cube(batches(spark, data_dir))
+    """Each run's newest delivery, stored as a run-partitioned table and read back.
+
+    The whole export is applied as one set of deliveries: a run's partition is
+    written only for a delivery newer than the one already applied.
+    """
+    folder = fresh_dir(spark, "current-cube")
+    rows = batches(spark, data_dir)
+    streams.CurrentCubeUpsert(folder)(rows, 0)
+    return streams.read_current(spark, folder, rows.schema)
 
 
 def report_standard_from_batches(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL,
@@ -337,7 +345,16 @@ def restated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 # Publishing.
 
 def upsert_report_by_scenario(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:
-    return publish.upsert_by_scenario(published(spark, data_dir), report_standard(spark, data_dir, model))
+    """The published report with the new standard report's scenarios replaced whole.
+
+    The published report is stored as a Scenario-partitioned table in a fresh
+    folder, the new report is upserted into it, and the table is read back.
+    """
+    table = fresh_dir(spark, "published") + "/report"
+    old = published(spark, data_dir)
+    old.write.partitionBy("Scenario").parquet(table)
+    publish.upsert_table(report_standard(spark, data_dir, model), table)
+    return publish.read_table(spark, table)
 
 
 def report_diff_vs_published(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:

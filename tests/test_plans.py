@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from cubereport.operators import deliveries
 from cubereport.plans import jobs
 from cubereport.sources import scan
 
@@ -72,7 +73,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_current_cube_decides_on_batch_summary(spark, small_dir):
-    text = plan_text(jobs.current_cube_from_batches(spark, small_dir))
+    text = plan_text(deliveries.current_cube(jobs.batches(spark, small_dir)))
     assert "LeftSemi" in text
     assert "Window" not in text
 

@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions; a UTC
-# session time zone makes delivery days independent of the machine.
+# session time zone makes delivery days independent of the machine; the
+# cleaner removes checkpoint files (one small one per stream micro-batch) once
+# nothing refers to them.
 JOB_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,12 +34,6 @@ def build_session(app: str = "cubereport", master: str | None = None, conf: dict
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime job settings on an existing session."""
-    for k, v in JOB_CONF.items():
-        spark.conf.set(k, v)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

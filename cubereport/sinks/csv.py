@@ -6,9 +6,10 @@ behind one header line into a temporary file that is renamed onto the target in
 one step. A reader never sees a partial file, a failed run leaves an earlier
 file in place, and the user's output folder is never overwritten as a whole.
 
-Assembling one file is a sequential byte copy through the Spark driver with a
-constant-size buffer; for very large outputs ``single_file=False`` keeps the
-folder of part files instead.
+Assembling one report file is a sequential byte copy through the Spark driver
+with a constant-size buffer; for very large outputs ``single_file=False`` keeps
+the folder of part files instead. Per-scenario files are written whole by
+Spark tasks and only renamed.
 """
 
 from __future__ import annotations
@@ -161,29 +162,39 @@ def write_per_scenario(report: DataFrame, prefix: str, scenarios: Sequence[str])
     """One CSV file per scenario label, keeping the Scenario column.
 
     ``scenarios`` lists every label to write; a label without report rows gets
-    a header-only file. Rows are written in parallel, partitioned by a hash of
-    their label, and each file is then assembled from its label's parts.
+    a header-only file. Each label's header line and rows are routed, by a hash
+    of the label, to one task, header first, so Spark writes every file whole
+    and in parallel; the finished files are then renamed into place, a metadata
+    operation per file with no copying through the driver.
     """
     spark = report.sparkSession
-    check_file_labels(scenarios)
+    labels_ = list(dict.fromkeys(scenarios))
+    check_file_labels(labels_)
     first = scenario_file_name(prefix, "x")
     parent, _ = _split(first)
     fs = FileSystem(spark, first)
     fs.mkdirs(parent)
     staging = posixpath.join(parent, f".scenarios.{uuid.uuid4().hex[:12]}.staging")
-    header = ",".join(f'"{c}"' for c in codes.TEMPLATE_COLUMNS) + "\n"
+    header = ",".join(f'"{c}"' for c in codes.TEMPLATE_COLUMNS)
     written = []
+    if not labels_:
+        return written
+    heads = spark.createDataFrame([(lab,) for lab in labels_], "Scenario string").select(
+        "Scenario", F.lit(header).alias("line"), F.lit(0).alias("order"))
+    rows = scenario_lines(report).select("Scenario", "line", F.lit(1).alias("order"))
+    keyed = heads.unionByName(rows).withColumn("key", F.sha2(F.col("Scenario"), 256))
+    tasks = max(1, min(len(labels_), spark.sparkContext.defaultParallelism))
     try:
-        (scenario_lines(report)
-         .withColumn("key", F.sha2(F.col("Scenario"), 256))
-         .select("key", "line")
-         .write.partitionBy("key").text(staging))
-        for label in scenarios:
+        (keyed.repartition(tasks, "key").sortWithinPartitions("key", "order")
+         .select("key", "line").write.partitionBy("key").text(staging))
+        for label in labels_:
             key = hashlib.sha256(label.encode("utf-8")).hexdigest()
-            folder = posixpath.join(staging, f"key={key}")
-            parts = fs.list_files(folder) if fs.exists(folder) else []
+            parts = fs.list_files(posixpath.join(staging, f"key={key}"))
             target = scenario_file_name(prefix, label)
-            _assemble(spark, fs, target, header, parts)
+            if len(parts) == 1:
+                fs.replace(parts[0], target)
+            else:
+                _assemble(spark, fs, target, "", parts)
             written.append(target)
     finally:
         if fs.exists(staging):

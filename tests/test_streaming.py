@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cubereport.operators import deliveries
@@ -129,3 +132,18 @@ def test_daily_volume_counts_late_batches_in_their_day(spark, scratch):
     want = spark_rows(deliveries.deliveries_per_day(all_rows(spark, BATCHES + [late])))
     assert diff(got, want) is None
     assert sorted(x[0] for x in got) == [dt.date(2026, 4, 30), dt.date(2026, 5, 1)]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(order=st.permutations(list(range(len(BATCHES)))), cuts=st.sets(st.integers(1, len(BATCHES) - 1)))
+def test_current_content_ignores_grouping_and_arrival_order(spark, order, cuts):
+    folder = tempfile.mkdtemp(prefix="cubereport-grouping-")
+    handler = streams.CurrentCubeUpsert(folder)
+    arrived = [BATCHES[i] for i in order]
+    bounds = [0, *sorted(cuts), len(arrived)]
+    for epoch, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        handler(spark.createDataFrame([x for b in arrived[lo:hi] for x in b], DDL), epoch)
+    schema = spark.createDataFrame([], DDL).schema
+    got = streams.read_current(spark, folder, schema)
+    want = deliveries.current_cube(all_rows(spark, BATCHES))
+    assert diff(spark_rows(got), spark_rows(want)) is None

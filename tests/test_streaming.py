@@ -147,3 +147,17 @@ def test_current_content_ignores_grouping_and_arrival_order(spark, order, cuts):
     got = streams.read_current(spark, folder, schema)
     want = deliveries.current_cube(all_rows(spark, BATCHES))
     assert diff(spark_rows(got), spark_rows(want)) is None
+
+
+@settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(order=st.permutations(list(range(len(BATCHES)))), cuts=st.sets(st.integers(1, len(BATCHES) - 1)))
+def test_report_ignores_grouping_and_arrival_order(spark, order, cuts):
+    folder = tempfile.mkdtemp(prefix="cubereport-grouping-")
+    handler = streams.ReportUpsert(folder)
+    arrived = [BATCHES[i] for i in order]
+    bounds = [0, *sorted(cuts), len(arrived)]
+    for epoch, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        handler(spark.createDataFrame([x for b in arrived[lo:hi] for x in b], DDL), epoch)
+    current = deliveries.current_cube_labelled(all_rows(spark, BATCHES))
+    assert diff(spark_rows(streams.read_report(spark, folder)),
+                spark_rows(reports.report_standard(current))) is None

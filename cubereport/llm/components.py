@@ -26,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with a null end and links of a node to itself say nothing and are ignored.
     """
     a, b = links.columns
-    now = stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-                 .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct(), "links")
+    now = stored(links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+                 .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(), "links")
     before = None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()

@@ -89,9 +89,9 @@ def fit_ordinal(documents: list[np.ndarray], grades: np.ndarray, least_documents
     ``grades`` holds, for each document, a probability for every grade (ones and
     zeros where the grade is known). All grades share one weight for a code; the
     thresholds stay in order because their distances are exponentials. Only
-    telling codes get a weight: those in ``least_documents`` documents or more whose
-    mean grade lies ``least_drift`` standard errors off the overall mean. The many
-    other words would only add noise to long texts. Without documents, every weight
+    telling codes get a weight: those in ``least_documents`` documents or more that
+    reach some grade ``least_drift`` standard errors more or less often than all
+    documents. The many other words would only add noise to long texts. Without documents, every weight
     is zero and the grades are equally likely.
     """
     n_grades = grades.shape[1]
@@ -100,9 +100,11 @@ def fit_ordinal(documents: list[np.ndarray], grades: np.ndarray, least_documents
         return OrdinalModel(np.empty(0, np.uint64), np.empty(0), np.log(steps / (1 - steps)))
     codes, column, seen = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    grade = grades @ np.arange(n_grades)
-    drift = np.abs(np.bincount(column, (grade - grade.mean())[row]))
-    telling = (seen >= least_documents) & (drift >= least_drift * np.sqrt(seen * (grade.var() + 1e-9)))
+    drift = np.zeros(len(codes))
+    for k in range(1, n_grades):
+        tail = grades[:, k:].sum(axis=1)
+        drift = np.maximum(drift, np.abs(np.bincount(column, (tail - tail.mean())[row])) / np.sqrt(tail.var() + 1e-9))
+    telling = (seen >= least_documents) & (drift >= least_drift * np.sqrt(seen))
     number = np.cumsum(telling) - 1
     row, column = row[telling[column]], number[column[telling[column]]]
     codes = codes[telling]

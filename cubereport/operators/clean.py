@@ -74,7 +74,7 @@ def coerce_types(df: DataFrame) -> DataFrame:
     """``Year`` read as a decimal number truncated to int; ``Value`` as double."""
     return df.withColumns({
         "Year": labels.read_year("Year"),
-        "Value": F.col("Value").cast("double"),
+        "Value": F.col("Value").try_cast("double"),
     })
 
 
@@ -129,4 +129,4 @@ def clean_legacy_cube(df: DataFrame) -> DataFrame:
     """
     df = labels_to_string(name_legacy(df))
     df = select_core(df, keep_run=True)
-    return alias_region_substring(df.withColumn("Value", F.col("Value").cast("double")))
+    return alias_region_substring(df.withColumn("Value", F.col("Value").try_cast("double")))

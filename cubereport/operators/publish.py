@@ -8,12 +8,20 @@ whenever that set is small, and stays a sort-merge join when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubereport.functions import codes
+from cubereport.sinks.files import FileSystem
 from cubereport.sources.scan import REPORT_SCHEMA
 
+DATA, VERSIONS = "data", "versions.json"
+VERSION_SCHEMA = "Scenario string, version string"
+
 KEY = ("Scenario", "Region", "Item", "Variable", "Year", "Unit")
 RELATIVE_TOLERANCE = 1e-9
 
@@ -26,22 +34,47 @@ def upsert_by_scenario(published: DataFrame, new: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(new.select(*cols))
 
 
-def upsert_table(new: DataFrame, table: str) -> None:
-    """Replace the scenarios of ``new`` in a published table stored partitioned by Scenario.
+def _versions(spark: SparkSession, table: str) -> DataFrame:
+    path = posixpath.join(table, VERSIONS)
+    if not FileSystem(spark, path).exists(path):
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).json(path)
 
-    Dynamic partition overwrite rewrites exactly the scenario partitions that
-    ``new`` holds and leaves every other scenario untouched. Spark stages the
-    written files and moves them into place only when the job commits, so a
-    failed run leaves the table as it was, and a rerun with the same report
-    writes the same partitions again.
-    """
-    (new.select(*codes.TEMPLATE_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("Scenario").parquet(table))
 
+def upsert_table(new: DataFrame, table: str) -> None:
+    """Replace the scenarios of ``new`` in the published table in folder ``table``.
 
-def read_table(spark, table: str) -> DataFrame:
-    """A Scenario-partitioned published table, columns in template order."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(table).select(*codes.TEMPLATE_COLUMNS)
+    The new rows are written beside the old ones under a version of their own. A
+    small file names the valid version of each scenario; renaming a new one onto it
+    is the switch, so a run that fails before leaves the table as it was. A first
+    report creates the table.
+    """
+    spark = new.sparkSession
+    version = "v" + uuid.uuid4().hex[:12]
+    data = posixpath.join(table, DATA, f"version={version}")
+    (new.select(*codes.TEMPLATE_COLUMNS).hint("rebalance", "Scenario")
+     .write.partitionBy("Scenario").parquet(data))
+    replaced = spark.read.schema(REPORT_SCHEMA).parquet(data).select("Scenario").distinct()
+    valid = (_versions(spark, table).join(replaced, "Scenario", "left_anti")
+             .unionByName(replaced.withColumn("version", F.lit(version))))
+    _switch(valid, table)
+
+
+def _switch(valid: DataFrame, table: str) -> None:
+    """Put the list of valid versions in place in one step."""
+    fs = FileSystem(valid.sparkSession, table)
+    staging = posixpath.join(table, f".versions-{uuid.uuid4().hex[:12]}")
+    valid.coalesce(1).write.json(staging)
+    for part in fs.list_files(staging):
+        fs.replace(part, posixpath.join(table, VERSIONS))
+    fs.delete_own(staging)
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A published table: each scenario's valid version, columns in template order."""
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField("version", T.StringType())])
+    rows = spark.read.schema(schema).parquet(posixpath.join(table, DATA))
+    return rows.join(_versions(spark, table), ["version", "Scenario"], "left_semi").select(*codes.TEMPLATE_COLUMNS)
 
 
 def _values(side: str):
@@ -51,18 +84,24 @@ def _values(side: str):
 
 
 def _equal(a, b):
-    return (a.eqNullSafe(b)) | (
-        (F.abs(a - b) <= F.lit(RELATIVE_TOLERANCE) * F.greatest(F.abs(a), F.abs(b))))
+    """Equal within the tolerance if both are finite; NULL, NaN and infinities equal only themselves."""
+    size = F.greatest(F.abs(a), F.abs(b))
+    close = (size < float("inf")) & (F.abs(a - b) <= RELATIVE_TOLERANCE * size)
+    return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
 
 
 def diff_vs_published(published: DataFrame, new: DataFrame) -> DataFrame:
-    """Key-by-key comparison of ``new`` with ``published`` for the scenarios of ``new``.
+    """Key-by-key comparison of ``new`` with ``published`` for the scenarios of ``new``."""
+    scenarios = new.select("Scenario").distinct()
+    return compare_reports(published.join(scenarios, "Scenario", "left_semi"), new)
+
+
+def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows, values and status (added, removed, same, changed) of every key of two reports.
 
     Both sides are stacked with a side tag and grouped once by the key (NULL
     equal to NULL); there is no join of the two reports.
     """
-    scenarios = new.select("Scenario").distinct()
-    old = published.join(scenarios, "Scenario", "left_semi")
     stacked = (old.select(*KEY, "Value", F.lit("old").alias("side"))
                .unionByName(new.select(*KEY, "Value", F.lit("new").alias("side"))))
     grouped = stacked.groupBy(*KEY).agg(

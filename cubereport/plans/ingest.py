@@ -20,6 +20,8 @@ from cubereport.sources import scan
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
+RUN_KEY = "run_key"
+MARKER = "run_marker"
 NULL_LABEL = "null_label"
 BAD_YEAR = "bad_year"
 
@@ -57,7 +59,7 @@ def validate(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, Da
     typed = {c: labels.trim_ascii(F.col(role[c]).cast("string")) for c in ("ALLRUN", *codes.LABEL_COLUMNS)}
     typed["ANYREGION"] = labels.region_alias(typed["ANYREGION"])
     typed["Year"] = labels.read_year(labels.trim_ascii(F.col(role["Year"]).cast("string")))
-    typed["Value"] = F.col(role["Value"]).cast("double")
+    typed["Value"] = F.col(role["Value"]).try_cast("double")
     any_null = F.lit(False)
     for c in codes.LABEL_COLUMNS:
         any_null = any_null | typed[c].isNull()
@@ -68,13 +70,24 @@ def validate(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, Da
 
 
 def ingest(raw: DataFrame, folder: str) -> None:
-    """Write accepted rows and the quarantine under ``folder``, both partitioned by run."""
+    """Write accepted rows and the quarantine under ``folder``, both partitioned by trimmed run id.
+
+    Each run of ``raw`` also gets a marker row in both tables, so that its old rows
+    go even where it has no new ones.
+    """
+    run = labels.trim_ascii(F.col(roles(raw.columns)["ALLRUN"]).cast("string")).alias(RUN_KEY)
+    runs = raw.select(run).distinct().withColumn(MARKER, F.lit(True))
     accepted, rejected = validate(raw)
-    run_col = roles(raw.columns)["ALLRUN"]
-    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ALLRUN").parquet(posixpath.join(folder, ACCEPTED)))
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(run_col).parquet(posixpath.join(folder, QUARANTINE)))
+    accepted = accepted.withColumn(RUN_KEY, F.col("ALLRUN"))
+    for rows, name in ((accepted, ACCEPTED), (rejected.select("*", run), QUARANTINE)):
+        (rows.withColumn(MARKER, F.lit(False)).unionByName(runs, allowMissingColumns=True)
+         .hint("rebalance", RUN_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(RUN_KEY).parquet(posixpath.join(folder, name)))
+
+
+def _rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    marked = T.StructType([*schema.fields, T.StructField(MARKER, T.BooleanType())])
+    return spark.read.schema(marked).parquet(path).filter(~F.col(MARKER))
 
 
 def ingest_export(spark: SparkSession, path: str, folder: str) -> None:
@@ -86,12 +99,11 @@ def ingest_export(spark: SparkSession, path: str, folder: str) -> None:
 
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted-rows table, columns in their canonical order."""
-    return (spark.read.schema(ACCEPTED_SCHEMA).parquet(posixpath.join(folder, ACCEPTED))
-            .select(*ACCEPTED_COLUMNS))
+    return _rows(spark, posixpath.join(folder, ACCEPTED), ACCEPTED_SCHEMA).select(*ACCEPTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The quarantine table with the export's raw columns in their original order."""
     schema = scan.declared_schema(columns)
     schema = schema.add("reason", T.StringType())
-    return spark.read.schema(schema).parquet(posixpath.join(folder, QUARANTINE)).select(*columns, "reason")
+    return _rows(spark, posixpath.join(folder, QUARANTINE), schema).select(*columns, "reason")

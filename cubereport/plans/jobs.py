@@ -9,6 +9,7 @@ the cluster's shared folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cubereport.functions import codes
 from cubereport.operators import audit, clean, deliveries, publish, report, rules
-from cubereport.plans import ingest, reports, run
-from cubereport.plans.profiles import LEGACY, STANDARD
+from cubereport.plans import changes, ingest, reports, run
+from cubereport.plans.profiles import LEGACY, PRESETS, STANDARD
 from cubereport.session import fresh_dir
 from cubereport.sinks import csv
 from cubereport.sources import scan
@@ -299,9 +300,10 @@ def value_quantiles_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ingestion.
 
-def ingest_cube_validated(spark: SparkSession, data_dir: str, name: str = LABELLED_EXPORT) -> DataFrame:
-    """Validate an export, store accepted rows by run and rejected rows with reasons."""
-    folder = fresh_dir(spark, "ingest")
+def ingest_cube_validated(spark: SparkSession, data_dir: str, name: str = LABELLED_EXPORT,
+                          folder: str | None = None) -> DataFrame:
+    """Validate an export, store accepted rows by run and rejected rows with reasons in ``folder``."""
+    folder = folder or fresh_dir(spark, "ingest")
     ingest.ingest_export(spark, table_path(data_dir, name), folder)
     return ingest.read_accepted(spark, folder)
 
@@ -313,15 +315,8 @@ def quarantine_cube_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Deliveries.
 
 def current_cube_from_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's newest delivery, stored as a run-partitioned table and read back.
-
-    The whole export is applied as one set of deliveries: a run's partition is
-    written only for a delivery newer than the one already applied.
-    """
-    folder = fresh_dir(spark, "current-cube")
-    rows = batches(spark, data_dir)
-    streams.CurrentCubeUpsert(folder)(rows, 0)
-    return streams.read_current(spark, folder, rows.schema)
+    """All rows of each run's newest delivery."""
+    return deliveries.current_cube(batches(spark, data_dir))
 
 
 def report_standard_from_batches(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL,
@@ -344,15 +339,16 @@ def restated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Publishing.
 
-def upsert_report_by_scenario(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:
+def upsert_report_by_scenario(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL,
+                              table: str | None = None) -> DataFrame:
     """The published report with the new standard report's scenarios replaced whole.
 
-    The published report is stored as a Scenario-partitioned table in a fresh
-    folder, the new report is upserted into it, and the table is read back.
+    ``table`` is the folder of a published table to update. Without it, one is made
+    from the exported published report in a fresh folder.
     """
-    table = fresh_dir(spark, "published") + "/report"
-    old = published(spark, data_dir)
-    old.write.partitionBy("Scenario").parquet(table)
+    if table is None:
+        table = fresh_dir(spark, "published")
+        publish.upsert_table(published(spark, data_dir), table)
     publish.upsert_table(report_standard(spark, data_dir, model), table)
     return publish.read_table(spark, table)
 
@@ -361,12 +357,64 @@ def report_diff_vs_published(spark: SparkSession, data_dir: str, model: str = co
     return publish.diff_vs_published(published(spark, data_dir), report_standard(spark, data_dir, model))
 
 
+# Changes between runs, scenarios and jobs.
+
+def legacy_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.migration_diff(scan.read_legacy_cube(spark, table_path(data_dir, LEGACY_EXPORT)))
+
+
+def report_effects_vs_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.effects_vs_base(raw_cube(spark, data_dir))
+
+
+def report_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.value_changes(batches(spark, data_dir))
+
+
+def report_wide_per_run(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:
+    """The wide report written as one dated CSV file and read back."""
+    wide = changes.wide_per_run(raw_cube(spark, data_dir), model)
+    path = csv.write_dated_report(wide, fresh_dir(spark, "wide"), model, "wide")
+    return spark.read.options(**csv.CSV_READ_OPTIONS).schema(wide.schema).csv(path)
+
+
+# Presets run to their files.
+
+def report_user_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard preset with a user's own model, label, years and exclusions, read back from its file."""
+    result = run.run_preset(
+        spark, "standard", table_path(data_dir, LABELLED_EXPORT), fresh_dir(spark, "user-report"),
+        model="LandModel_Test", label="LandStudy", years=(2025, 2030, 2035, 2050), excluded_items=("ALL", "Meat", "CRP"),
+        excluded_regions=("WLD", "ROW"), excluded_variables=("FRTIN", "FRTON", "EMIS"))
+    return csv.read_report_csv(spark, result.files[0])
+
+
+def report_preset_files(spark: SparkSession, data_dir: str, model: str = "LandModel",
+                        date: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Every preset run to its files: their names and numbers of records, read back."""
+    listed = None
+    for name, preset in PRESETS.items():
+        legacy = preset.profile is LEGACY
+        result = run.run_preset(spark, name, table_path(data_dir, LEGACY_EXPORT if legacy else LABELLED_EXPORT),
+                                fresh_dir(spark, f"preset-{name}") + "/", date=date,
+                                model=preset.model.replace(codes.DEFAULT_MODEL, model))
+        ending = preset.profile.file_suffix if legacy else f"_{preset.profile.file_suffix}.csv"
+        names = [os.path.basename(f) for f in result.files]
+        files = spark.createDataFrame([(name, n.removesuffix(ending), n) for n in names], "preset string, stem string, file_name string")
+        read = csv.read_scenario_file if legacy else csv.read_report_csv
+        found = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        counts = read(spark, list(result.files)).groupBy(found.alias("file_name")).agg(F.count("*").alias("rows"))
+        part = files.join(counts, "file_name", "left").select("preset", "stem", "file_name", F.coalesce("rows", F.lit(0)).alias("rows"))
+        listed = part if listed is None else listed.unionByName(part)
+    return listed
+
+
 # Streams.
 
 def _batch_stream(spark: SparkSession, data_dir: str):
     source = table_path(data_dir, BATCH_EXPORT)
     schema = scan.batches_schema(spark, source)
-    return streams.delivery_stream(spark, source, schema, files_per_trigger=1), schema
+    return streams.delivery_stream(spark, source, schema), schema
 
 
 def stream_cube_current(spark: SparkSession, data_dir: str) -> DataFrame:

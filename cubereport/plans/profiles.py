@@ -58,37 +58,37 @@ PROFILES = {p.name: p for p in (STANDARD, COMPREHENSIVE, LEGACY)}
 
 @dataclass(frozen=True)
 class Preset:
-    """A named reporting task: profile, model, file label, output folder, scenarios."""
+    """A named reporting task: profile, model, file label, output folder, scenarios.
+
+    The file label is ``label``, or else the model name and ``label_suffix``.
+    """
 
     name: str
     profile: Profile
     model: str = codes.DEFAULT_MODEL
     label: str | None = None
+    label_suffix: str = ""
     out_dir: str = "output"
     scenarios: tuple[str, ...] = field(default_factory=tuple)
 
     @property
     def file_label(self) -> str:
-        """The file label; the model name when the preset sets none."""
-        return self.label if self.label else self.model
+        return self.label if self.label else self.model + self.label_suffix
 
-    def with_arguments(self, out_dir: str | None = None, scenarios: list[str] | None = None) -> "Preset":
-        """Override the output folder and scenario list from job arguments."""
-        preset = self
-        if out_dir:
-            preset = replace(preset, out_dir=out_dir)
-        if scenarios:
-            preset = replace(preset, scenarios=tuple(scenarios))
-        return preset
+    def with_arguments(self, **settings) -> "Preset":
+        """Override the preset's or its profile's settings; those that are None keep their defaults."""
+        given = {k: v for k, v in settings.items() if v is not None}
+        own = {k: given.pop(k) for k in ("model", "label", "out_dir", "scenarios") if k in given}
+        return replace(self, profile=replace(self.profile, **given), **own)
 
 
 PRESETS = {
     p.name: p
     for p in (
-        Preset("standard", STANDARD, label=codes.DEFAULT_MODEL, out_dir="output"),
-        Preset("comprehensive", COMPREHENSIVE, label=codes.DEFAULT_MODEL, out_dir="./outputs",
+        Preset("standard", STANDARD),
+        Preset("comprehensive", COMPREHENSIVE, out_dir="./outputs",
                scenarios=codes.COMPREHENSIVE_SCENARIOS),
-        Preset("baseline", COMPREHENSIVE, label=codes.DEFAULT_MODEL + "_WP9", out_dir="./outputs"),
+        Preset("baseline", COMPREHENSIVE, label_suffix="_WP9", out_dir="./outputs"),
         Preset("soc", COMPREHENSIVE, model=codes.DEFAULT_MODEL + "_SOC", out_dir="./outputs",
                scenarios=codes.SOC_SCENARIOS),
         Preset("legacy", LEGACY, out_dir="./"),

@@ -47,26 +47,29 @@ def run_preset(
     scenarios: Sequence[str] | None = None,
     model: str | None = None,
     date: dt.date | None = None,
+    single_file: bool = True,
+    **settings,
 ) -> RunResult:
     """Build the preset's report from ``input_path`` and write its files.
 
-    ``out_dir`` and ``scenarios`` override the preset's defaults, as job
-    arguments do; ``date`` fixes the date in the file name.
+    ``out_dir``, ``scenarios``, ``model`` and ``settings`` (``label``, ``years``,
+    ``excluded_items``, ``excluded_regions``, ``excluded_variables``) each replace the
+    preset's default. ``date`` fixes the date in the file name. Without
+    ``single_file``, Spark writes a folder of part files instead of one file.
     """
     p = PRESETS[preset] if isinstance(preset, str) else preset
-    p = p.with_arguments(out_dir, list(scenarios) if scenarios else None)
-    model_name = model or p.model
+    p = p.with_arguments(out_dir=out_dir or None, scenarios=tuple(scenarios) if scenarios else None, model=model, **settings)
     if p.profile.layout == "legacy":
         raw = scan.read_legacy_cube(spark, input_path)
         cube = reports.clean_for(raw, p.profile)
-        unfiltered = reports.report_unfiltered(cube, p.profile, model_name)
+        unfiltered = reports.report_unfiltered(cube, p.profile, p.model)
         labels = sorted(r.Scenario for r in report.list_scenarios(unfiltered).select("Scenario").collect())
         filtered = reports.filter_report(unfiltered, p.profile, p.scenarios)
         files = csv.write_per_scenario(filtered, p.out_dir, labels)
         log.info("wrote %d scenario files with prefix %s", len(files), p.out_dir)
         return RunResult(tuple(files), tuple(labels))
     raw = scan.read_cube(spark, input_path)
-    rep = reports.build_report(raw, p.profile, model_name, p.scenarios)
-    path = csv.write_dated_report(rep, p.out_dir, p.file_label, p.profile.file_suffix, date)
+    rep = reports.build_report(raw, p.profile, p.model, p.scenarios)
+    path = csv.write_dated_report(rep, p.out_dir, p.file_label, p.profile.file_suffix, date, single_file)
     log.info("wrote 1 report file: %s", path)
     return RunResult((path,))

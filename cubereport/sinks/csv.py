@@ -93,14 +93,14 @@ def dated_name(label: str, suffix: str, date: _dt.date | None = None) -> str:
 
 
 def write_dated_report(
-    df: DataFrame, out_dir: str, label: str, suffix: str, date: _dt.date | None = None
+    df: DataFrame, out_dir: str, label: str, suffix: str, date: _dt.date | None = None, single_file: bool = True
 ) -> str:
     """Create ``out_dir`` if absent and write the report there under its dated name.
 
     A rerun on the same day replaces that one file.
     """
     FileSystem(df.sparkSession, out_dir).mkdirs(out_dir)
-    return write_report(df, posixpath.join(out_dir.rstrip("/"), dated_name(label, suffix, date)))
+    return write_report(df, posixpath.join(out_dir.rstrip("/"), dated_name(label, suffix, date)), single_file)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -183,7 +183,7 @@ def write_per_scenario(report: DataFrame, prefix: str, scenarios: Sequence[str])
         "Scenario", F.lit(header).alias("line"), F.lit(0).alias("order"))
     rows = scenario_lines(report).select("Scenario", "line", F.lit(1).alias("order"))
     keyed = heads.unionByName(rows).withColumn("key", F.sha2(F.col("Scenario"), 256))
-    tasks = max(1, min(len(labels_), spark.sparkContext.defaultParallelism))
+    tasks = min(len(labels_), int(spark.conf.get("spark.sql.shuffle.partitions")))
     try:
         (keyed.repartition(tasks, "key").sortWithinPartitions("key", "order")
          .select("key", "line").write.partitionBy("key").text(staging))

@@ -18,6 +18,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubereport.functions import codes
@@ -89,8 +90,10 @@ def read_declared(
     fmt: str | None = None,
     types: dict[str, T.DataType] | None = None,
 ) -> DataFrame:
-    """Read an export with a schema declared from its column names.
+    """Read an export and give its columns the types declared for their names.
 
+    Files may store a label as a number or a value as text; a value that does not
+    read as a number becomes NULL.
     A failure to read is re-raised as ``CubeReadError`` with the path.
     """
     fmt = _format_of(path, fmt)
@@ -99,56 +102,18 @@ def read_declared(
         if not types:
             types = dict(BATCH_COLUMNS) if "batch_id" in columns else None
         schema = declared_schema(columns, types)
-        reader = spark.read.schema(schema)
+        reader = spark.read
         if fmt == "csv":
-            reader = (reader.option("header", True).option("escape", '"')
+            reader = (reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+                      .option("header", True).option("escape", '"')
                       .option("multiLine", True).option("mode", "FAILFAST"))
-        return balance_input(reader.format(fmt).load(path))
+        df = reader.format(fmt).load(path)
+        return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) if df.schema[f.name].dataType != f.dataType
+                           else f"`{f.name}`" for f in schema])
     except AnalysisException as exc:
         raise CubeReadError(f"Failed to read {os.path.basename(path.rstrip('/'))}: {exc}") from exc
 
 
-BALANCE_SETTING = "cubereport.balanceInput"
-BALANCE_MIN_BYTES = "cubereport.balanceMinBytes"
-
-
-def balance_input(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over all cores of the cluster.
-
-    A large export is read in many more splits than there are cores and is
-    returned unchanged. An export read in fewer splits than half the cores (a
-    file stored as one row group cannot be split) is spread over all cores by
-    a hash of each row's own columns, so that cleaning and rules run in
-    parallel; the spread rows are shared by every branch of the plan that reads
-    them. A hash spread is deterministic under task retries without the local
-    sort a round-robin spread needs for that. Inputs smaller than
-    ``cubereport.balanceMinBytes`` (by default ``spark.sql.files.openCostInBytes``)
-    are not worth a shuffle and stay as read. Setting ``cubereport.balanceInput``
-    to ``false`` turns this off.
-    """
-    spark = df.sparkSession
-    if spark.conf.get(BALANCE_SETTING, "true").lower() != "true":
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    splits = df._jdf.rdd().getNumPartitions()
-    if splits * 2 > cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    least = spark.conf.get(BALANCE_MIN_BYTES, None) or spark.conf.get("spark.sql.files.openCostInBytes", "4194304")
-    if size < _bytes(least):
-        return df
-    return df.repartition(cores, *df.columns)
-
-
-def _bytes(setting: str) -> int:
-    """A Spark size setting (``4194304``, ``4m``, ``4MB``) in bytes."""
-    text = setting.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
 def detect_layout(columns: list[str]) -> str:
     """``unlabelled`` if the first nine names all start with ``uni_``, else ``labelled``."""
     first = columns[:9]
@@ -221,8 +186,3 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("Unit", T.StringType()),
     T.StructField("Value", T.DoubleType()),
 ])
-
-CUBE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in codes.CORE_COLUMNS[:7]]
-    + [T.StructField("Year", T.IntegerType()), T.StructField("Value", T.DoubleType())]
-)

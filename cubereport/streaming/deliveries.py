@@ -1,20 +1,15 @@
 """Structured Streaming jobs over delivery batches as they arrive.
 
-Delivery batches land as files in a folder and are read with ``readStream``.
-Each micro-batch is handled by a ``foreachBatch`` function that decides, per
-run, whether the micro-batch holds a newer delivery than the one already
-applied (latest ``delivered_at``, ties to the highest ``batch_id``) and then
-replaces that run's partitions with dynamic partition overwrite.
-
-Exactly-once results come from idempotence: the stream checkpoint records
-which files were processed, per-run state is written only after the data, and
-replaying a micro-batch after a failure recomputes the same decisions and
-rewrites the same partitions. A delivery's rows are expected to arrive
-together, in one file or in files of one micro-batch.
-
-Per-run decisions are taken on the micro-batch's per-batch summary (one row
-per batch) and on the per-run state table (one row per run); the rows
-themselves are only filtered with a semi join and written.
+Delivery batches land as files in a folder and are read with ``readStream``. A
+delivery may span any number of files and micro-batches. Each micro-batch is
+handled by a ``foreachBatch`` function that writes its rows below its own
+micro-batch id, so a further part of a delivery adds rows, and a micro-batch that
+is replayed after a failure rewrites its own rows only.
+
+Which delivery of a run is current (latest ``delivered_at``, ties to the highest
+``batch_id``) is decided on summaries with one row per delivery. Parts of older
+deliveries are not stored; what a newer delivery supersedes is skipped by readers,
+which prune its partitions.
 """
 
 from __future__ import annotations
@@ -32,11 +27,12 @@ from cubereport.plans import ingest, reports
 from cubereport.plans.profiles import STANDARD
 from cubereport.session import shared_dir
 from cubereport.sinks.files import FileSystem
+from cubereport.sources.scan import REPORT_SCHEMA
 
 STATE = "state"
 CURRENT = "current"
-PLAIN = "plain"
-PARTIALS = "partials"
+PIECES = "pieces"
+REPORT = "report"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
@@ -46,127 +42,136 @@ STATE_SCHEMA = T.StructType([
     T.StructField("ALLRUN", T.StringType()),
 ])
 
-# Column holding the raw run id of report pieces, the partition key of their tables.
+# Column holding the raw run id of report pieces, and partition columns.
 RUN_KEY = "run_key"
+MICRO_BATCH = "micro_batch"
 SENTINEL = "sentinel"
 
 
-def _overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
+    """Replace the partitions that ``df`` holds, each gathered into few files first."""
+    (df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
     return FileSystem(spark, path).exists(path)
 
 
-def read_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run, the delivery currently applied; empty before the first micro-batch."""
+def read_state(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """Per run, the newest delivery seen (in micro-batches earlier than ``before``)."""
     path = posixpath.join(folder, STATE)
     if not _exists(spark, path):
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(path).select("ALLRUN", "batch_id", "delivered_at")
+    seen = spark.read.schema(STATE_SCHEMA.add(MICRO_BATCH, T.LongType())).parquet(path)
+    return deliveries.newest_first(seen if before is None else seen.filter(F.col(MICRO_BATCH) < before))
 
 
-def newer_deliveries(micro: DataFrame, state: DataFrame) -> DataFrame:
-    """Runs whose newest delivery in ``micro`` is newer than the applied one.
-
-    The result is checkpointed to the shared checkpoint folder, which cuts its
-    lineage to the state table before that table is rewritten.
-    """
+def standing_deliveries(micro: DataFrame, state: DataFrame) -> DataFrame:
+    """The newest delivery of each run in ``micro``, unless a newer one is in ``state``."""
     candidates = deliveries.newest_first(deliveries.batch_summary(micro))
     s = state.select("ALLRUN", F.struct("delivered_at", "batch_id").alias("applied"))
-    newer = (candidates.join(s, "ALLRUN", "left")
-             .filter(F.col("applied").isNull()
-                     | (F.struct("delivered_at", "batch_id") > F.col("applied")))
-             .select("batch_id", "delivered_at", "ALLRUN"))
-    return newer.checkpoint(eager=True)
+    return (candidates.join(s, "ALLRUN", "left")
+            .filter(F.col("applied").isNull()
+                    | (F.struct("delivered_at", "batch_id") >= F.col("applied")))
+            .select("batch_id", "delivered_at", "ALLRUN").checkpoint(eager=True))
 
 
 class CurrentCubeUpsert:
     """``foreachBatch`` function keeping the current content of every run.
 
-    ``folder/current`` holds each run's rows, partitioned by run, twelve columns
-    unchanged; ``folder/state`` the delivery applied per run.
+    ``folder/current`` holds rows, twelve columns unchanged, partitioned by delivery
+    and micro-batch; ``folder/state`` the newest delivery per run and micro-batch.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def apply(self, micro: DataFrame, winners: DataFrame) -> None:
-        rows = micro.join(winners.select("batch_id"), "batch_id", "left_semi")
-        _overwrite(rows, posixpath.join(self.folder, CURRENT), "ALLRUN")
+    def apply(self, rows: DataFrame, standing: DataFrame, epoch_id: int) -> None:
+        _overwrite(rows.withColumn(MICRO_BATCH, F.lit(epoch_id)), posixpath.join(self.folder, CURRENT), "batch_id", MICRO_BATCH)
+
+    def finish(self, standing: DataFrame) -> None:
+        """What remains to be done once the state names the new deliveries."""
 
     def __call__(self, micro: DataFrame, epoch_id: int) -> None:
         spark = micro.sparkSession
         shared_dir(spark)
-        winners = newer_deliveries(micro, read_state(spark, self.folder))
-        if winners.isEmpty():
+        standing = standing_deliveries(micro, read_state(spark, self.folder, epoch_id))
+        if standing.isEmpty():
             return
-        self.apply(micro, winners)
-        _overwrite(winners, posixpath.join(self.folder, STATE), "ALLRUN")
+        self.apply(micro.join(standing.select("batch_id"), "batch_id", "left_semi"), standing, epoch_id)
+        _overwrite(standing.withColumn(MICRO_BATCH, F.lit(epoch_id)), posixpath.join(self.folder, STATE), MICRO_BATCH)
+        self.finish(standing)
 
 
 def read_current(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The maintained current-content table, columns in their export order."""
-    return spark.read.schema(schema).parquet(posixpath.join(folder, CURRENT)).select(*schema.names)
+    """The current content of every run, columns in their export order."""
+    rows = spark.read.schema(schema).parquet(posixpath.join(folder, CURRENT))
+    return rows.join(read_state(spark, folder).select("batch_id"), "batch_id", "left_semi").select(*schema.names)
 
 
 class ReportUpsert(CurrentCubeUpsert):
-    """``foreachBatch`` function maintaining the standard report per run.
-
-    Each run contributes its plain report rows (``folder/plain``) and its share
-    of every total (``folder/partials``: per-cell partial sums of its members),
-    both partitioned by run. A restatement replaces the run's plain rows and its
-    partial sums; totals are the strict sum of the partial sums of all runs.
-    A sentinel row per replaced run makes sure a run's partition is replaced
-    even when its new delivery contributes no row.
+    """``foreachBatch`` function maintaining the standard report.
+
+    Each delivery contributes its plain report rows and its share of every total
+    (per-cell partial sums), both in ``folder/pieces``. After each micro-batch the
+    scenarios that its runs report, or reported before, are put together again from
+    the pieces of all current deliveries and replaced in ``folder/report``. A
+    sentinel row makes sure that a scenario is replaced even when it has no row left.
     """
 
-    def apply(self, micro: DataFrame, winners: DataFrame) -> None:
-        rows = micro.join(winners.select("batch_id"), "batch_id", "left_semi")
-        pieces = rows.withColumn(RUN_KEY, F.col("ALLRUN")).drop("batch_id", "delivered_at")
-        cube = clean.clean_cube(pieces, clean.ASCII, carry=(RUN_KEY,))
-        table = rules.report_rules(STANDARD.general_variables)
-        matched = rules.match_rules(cube, table, STANDARD.gas_divisor)
-        sentinels = winners.select(F.col("ALLRUN").alias(RUN_KEY), F.lit(True).alias(SENTINEL))
-        plain = rules.plain_rows(matched).withColumn(SENTINEL, F.lit(False))
-        partials = rules.summed_rows(matched).withColumn(SENTINEL, F.lit(False))
-        _overwrite(plain.unionByName(sentinels, allowMissingColumns=True),
-                   posixpath.join(self.folder, PLAIN), RUN_KEY)
-        _overwrite(partials.unionByName(sentinels, allowMissingColumns=True),
-                   posixpath.join(self.folder, PARTIALS), RUN_KEY)
+    def apply(self, rows: DataFrame, standing: DataFrame, epoch_id: int) -> None:
+        keyed = rows.withColumns({RUN_KEY: F.col("ALLRUN"), "delivery": F.col("batch_id")}).drop("batch_id", "delivered_at")
+        cube = clean.clean_cube(keyed, clean.ASCII, carry=(RUN_KEY, "delivery"))
+        matched = rules.match_rules(cube, rules.report_rules(STANDARD.general_variables), STANDARD.gas_divisor)
+        keys = standing.select(F.col("ALLRUN").alias(RUN_KEY), F.col("batch_id").alias("delivery"))
+        pieces = rules.plain_rows(matched).withColumn("total", F.lit(False)).unionByName(
+            rules.summed_rows(matched).withColumn("total", F.lit(True)), allowMissingColumns=True).unionByName(
+            keys, allowMissingColumns=True)
+        _overwrite(pieces.withColumn(MICRO_BATCH, F.lit(epoch_id)).select(*PIECE_SCHEMA.names),
+                   posixpath.join(self.folder, PIECES), "delivery", MICRO_BATCH)
+
+    def finish(self, standing: DataFrame) -> None:
+        spark = standing.sparkSession
+        pieces = (spark.read.schema(PIECE_SCHEMA).parquet(posixpath.join(self.folder, PIECES))
+                  .filter(F.col("total").isNotNull()).withColumn("label", labels.scenario_label(*report.ALL_PARTS)))
+        runs = standing.select(F.col("ALLRUN").alias(RUN_KEY))
+        touched = pieces.join(runs, RUN_KEY, "left_semi").select("label").distinct().checkpoint(eager=True)
+        current = read_state(spark, self.folder).select(F.col("batch_id").alias("delivery"))
+        rows = pieces.join(current, "delivery", "left_semi").join(touched, "label", "left_semi")
+        cells = list(rules.CELL_COLUMNS)
+        totals = rows.filter("total").groupBy(*cells).agg(labels.strict_sum("Value").alias("Value"))
+        shaped = report.shape_report(rows.filter("not total").select(*cells, "Value").unionByName(totals), codes.DEFAULT_MODEL)
+        marked = reports.filter_report(shaped, STANDARD).withColumn(SENTINEL, F.lit(False)).unionByName(
+            touched.select(F.col("label").alias("Scenario"), F.lit(True).alias(SENTINEL)), allowMissingColumns=True)
+        _overwrite(marked, posixpath.join(self.folder, REPORT), "Scenario")
 
 
 PIECE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in rules.CELL_COLUMNS[:7]]
     + [T.StructField("Year", T.IntegerType()), T.StructField("Value", T.DoubleType()),
-       T.StructField(SENTINEL, T.BooleanType()), T.StructField(RUN_KEY, T.StringType())]
+       T.StructField("total", T.BooleanType()), T.StructField(RUN_KEY, T.StringType()),
+       T.StructField("delivery", T.LongType()), T.StructField(MICRO_BATCH, T.LongType())]
 )
 
 
 def read_report(spark: SparkSession, folder: str, model: str = codes.DEFAULT_MODEL,
                 scenarios: Sequence[str] = ()) -> DataFrame:
-    """The standard report over the maintained per-run pieces."""
-    plain = spark.read.schema(PIECE_SCHEMA).parquet(posixpath.join(folder, PLAIN)).filter(~F.col(SENTINEL))
-    partials = spark.read.schema(PIECE_SCHEMA).parquet(posixpath.join(folder, PARTIALS)).filter(~F.col(SENTINEL))
-    cells = list(rules.CELL_COLUMNS)
-    totals = partials.groupBy(*cells).agg(labels.strict_sum("Value").alias("Value"))
-    rows = plain.select(*cells, "Value").unionByName(totals)
-    shaped = report.shape_report(rows, model)
-    return reports.filter_report(shaped, STANDARD, scenarios)
+    """The maintained standard report, for ``scenarios`` only if given."""
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField(SENTINEL, T.BooleanType())])
+    rows = spark.read.schema(schema).parquet(posixpath.join(folder, REPORT)).filter(~F.col(SENTINEL))
+    return report.keep_scenarios(rows.withColumn("Model", F.lit(model)), scenarios).select(*codes.TEMPLATE_COLUMNS)
 
 
 DAILY = "daily"
 
 
 class DailyVolume:
-    """``foreachBatch`` function keeping per-batch delivery summaries by batch.
+    """``foreachBatch`` function keeping delivery summaries by micro-batch.
 
-    Each micro-batch writes one summary row per delivery batch it holds (its
-    run, UTC delivery day and row count) into that batch's partition, so a
-    batch arriving late still counts in its own day and a replay rewrites the
-    same partitions. ``read_daily`` totals the summaries per day.
+    Each micro-batch writes one row per delivery batch it holds a part of: the run,
+    the UTC delivery day and the number of rows. A batch arriving late still counts
+    in its own day. ``read_daily`` totals the summaries per day.
     """
 
     def __init__(self, folder: str):
@@ -174,7 +179,7 @@ class DailyVolume:
 
     def __call__(self, micro: DataFrame, epoch_id: int) -> None:
         summary = deliveries.batch_summary(micro).withColumn("day", deliveries.delivery_day())
-        _overwrite(summary, posixpath.join(self.folder, DAILY), "batch_id")
+        _overwrite(summary.withColumn(MICRO_BATCH, F.lit(epoch_id)), posixpath.join(self.folder, DAILY), MICRO_BATCH)
 
 
 DAILY_SCHEMA = T.StructType([
@@ -198,8 +203,8 @@ class IngestAppend:
     """``foreachBatch`` function validating every delivered row.
 
     Accepted rows (typed, with ``batch_id`` and ``delivered_at``) and rejected
-    rows (as given, with a reason) are written partitioned by batch, so a
-    replayed micro-batch rewrites its own partitions instead of appending twice.
+    rows (as given, with a reason) are written below the micro-batch id, so a
+    replayed micro-batch rewrites its own rows instead of appending them twice.
     """
 
     def __init__(self, folder: str):
@@ -207,8 +212,8 @@ class IngestAppend:
 
     def __call__(self, micro: DataFrame, epoch_id: int) -> None:
         accepted, rejected = ingest.validate(micro, carry=("batch_id", "delivered_at"))
-        _overwrite(accepted, posixpath.join(self.folder, ACCEPTED), "batch_id")
-        _overwrite(rejected, posixpath.join(self.folder, QUARANTINE), "batch_id")
+        for rows, name in ((accepted, ACCEPTED), (rejected, QUARANTINE)):
+            _overwrite(rows.withColumn(MICRO_BATCH, F.lit(epoch_id)), posixpath.join(self.folder, name), MICRO_BATCH)
 
 
 ACCEPTED_SCHEMA = T.StructType(

@@ -8,15 +8,6 @@ import pytest
 
 from cubereport.operators import deliveries
 from cubereport.plans import jobs
-from cubereport.sources import scan
-
-
-@pytest.fixture(autouse=True)
-def large_input_plans(spark):
-    """Plan shapes as for a large export: no spreading of under-split input."""
-    spark.conf.set(scan.BALANCE_SETTING, "false")
-    yield
-    spark.conf.set(scan.BALANCE_SETTING, "true")
 
 
 def plan_text(df) -> str:
@@ -76,27 +67,3 @@ def test_current_cube_decides_on_batch_summary(spark, small_dir):
     text = plan_text(deliveries.current_cube(jobs.batches(spark, small_dir)))
     assert "LeftSemi" in text
     assert "Window" not in text
-
-
-def test_under_split_input_is_spread_once(spark, small_dir):
-    spark.conf.set(scan.BALANCE_SETTING, "true")
-    spark.conf.set(scan.BALANCE_MIN_BYTES, "1k")
-    try:
-        raw = jobs.raw_cube(spark, small_dir)
-        assert raw.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-        text = plan_text(jobs.report_standard(spark, small_dir))
-        assert shuffles(text) == 3 and text.count("FileScan parquet") == 2
-    finally:
-        spark.conf.unset(scan.BALANCE_MIN_BYTES)
-
-
-def test_tiny_input_is_not_spread(spark, small_dir):
-    spark.conf.set(scan.BALANCE_SETTING, "true")
-    raw = jobs.raw_cube(spark, small_dir)
-    assert raw.rdd.getNumPartitions() == 1
-
-
-def test_well_split_input_is_left_alone(spark, small_dir):
-    spark.conf.set(scan.BALANCE_SETTING, "true")
-    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 4)
-    assert scan.balance_input(many) is many

@@ -23,7 +23,7 @@ NEW = [
 
 def test_upsert_replaces_whole_scenarios_and_is_idempotent(spark, scratch):
     table = os.path.join(scratch, "published")
-    spark.createDataFrame(OLD, REPORT_SCHEMA).write.partitionBy("Scenario").parquet(table)
+    publish.upsert_table(spark.createDataFrame(OLD, REPORT_SCHEMA), table)
     new = spark.createDataFrame(NEW, REPORT_SCHEMA)
     publish.upsert_table(new, table)
     once = spark_rows(publish.read_table(spark, table))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,8 @@ END_ID = 1
 WINDOW_TOKENS = 2_000_000
 # Length at which attention costs a document as much as everything else does.
 EVEN_COST_TOKENS = 4096
-CACHED_WORDS = 200_000
+# Words whose ids a task remembers, some 150 MB.
+CACHED_WORDS = 600_000
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PACKED = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -31,7 +33,7 @@ class _IrregularSpace(Exception):
 
 
 class WordTokens(dict):
-    """Token ids (little-endian, 32 bits) of words after a single space, kept for the next time."""
+    """Token ids (32 bits each) of words after a single space, kept for the next time."""
 
     def __init__(self, encoding: tiktoken.Encoding) -> None:
         super().__init__()
@@ -46,7 +48,7 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def text(self, text: str | None) -> np.ndarray:
         """The ids of a whole text.

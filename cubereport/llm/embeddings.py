@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubereport.llm.components import connected_components
+from cubereport.llm.sampling import hashed_sample
 from cubereport.llm.storage import stored
 
 # Vectors from which the principal axes are found, and how many axes order the grid.
@@ -36,7 +37,7 @@ def usable(embedding: str) -> Column:
 
 def principal_axes(vectors: DataFrame, rows: int = AXES_SAMPLE) -> dict[int, np.ndarray]:
     """The leading principal axes for each vector length, from a bounded sample."""
-    sample = vectors.orderBy(F.xxhash64("node")).limit(rows).select("embedding").toPandas()["embedding"]
+    sample = hashed_sample(vectors, "node", rows).select("embedding").toPandas()["embedding"]
     by_size = {size: _unit(list(group)) for size, group in sample.groupby(sample.map(len))}
     return {size: np.linalg.svd(unit - unit.mean(axis=0), full_matrices=False)[2][:GRID_AXES].T
             for size, unit in by_size.items()}

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubereport.llm.sampling import hashed_sample
 from cubereport.llm.text_model import pieces_of
 
 # Documents to learn from, and the characters of the passage taken from each.
@@ -137,8 +138,9 @@ def fit_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, steps: int = 120, se
     mixed chains. Without any document the model knows no language.
     """
     begin = F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int")
-    sample = (docs.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-              .select("lang", F.lower(F.substring("text", begin, F.lit(SAMPLE_CHARS))).alias("passage")).toPandas())
+    passages = docs.where("lang is not null").select(
+        "doc_id", "lang", F.lower(F.substring("text", begin, F.lit(SAMPLE_CHARS))).alias("passage"))
+    sample = hashed_sample(passages, "doc_id", rows).dropna().toPandas()
     found = [(lang, word_features(p.encode())) for lang, p in zip(sample["lang"], sample["passage"])]
     found = [(lang, f) for lang, f in found if len(f)]
     languages = sorted({lang for lang, _ in found})

@@ -9,18 +9,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubereport.llm.sampling import hashed_sample
 from cubereport.llm.text_model import OrdinalModel, fit_ordinal, text_codes
 
 # Rated documents to learn from: enough for a few thousand frequent words, and
 # small enough (some 50 MB of codes) to fit the model in one place.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 
 
 def rated_sample(docs: DataFrame, ratings: DataFrame, column: str, rows: int = SAMPLE_ROWS,
                  features: Callable[[str | None], np.ndarray] = text_codes) -> pd.DataFrame:
     """At most ``rows`` rated documents, chosen by a hash of their id, as hashed codes."""
-    chosen = (ratings.select("doc_id", F.col(column).alias("rating")).dropna()
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "rating").limit(rows))
+    chosen = hashed_sample(ratings.select("doc_id", F.col(column).alias("rating")).dropna(), "doc_id", rows)
 
     @F.pandas_udf("array<bigint>")
     def codes(text: pd.Series) -> pd.Series:
@@ -28,9 +28,13 @@ def rated_sample(docs: DataFrame, ratings: DataFrame, column: str, rows: int = S
 
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select("doc_id", codes("text").alias("codes"), "rating"))
-    sample = found.toPandas().sort_values(["doc_id", "rating"], ignore_index=True)
-    sample["codes"] = [np.asarray(c, dtype=np.int64).view(np.uint64) for c in sample["codes"]]
-    return sample
+    rows = found.toArrow().combine_chunks()
+    lists = rows["codes"].combine_chunks()
+    ends = lists.offsets.to_numpy()
+    codes_of = np.split(lists.values.to_numpy()[:ends[-1]].view(np.uint64), ends[1:-1]) if len(rows) else []
+    sample = rows.select(["doc_id", "rating"]).to_pandas()
+    sample["codes"] = pd.Series(codes_of, dtype=object)
+    return sample.sort_values(["doc_id", "rating"], ignore_index=True)
 
 
 def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, rows: int = SAMPLE_ROWS) -> OrdinalModel:

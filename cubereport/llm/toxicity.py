@@ -13,7 +13,7 @@ from cubereport.llm.quality import rated_sample
 from cubereport.llm.text_model import OrdinalModel, fit_ordinal, text_codes
 
 # Labelled documents to learn from, and the number of lexicon words that vote.
-SAMPLE_ROWS = 24_000
+SAMPLE_ROWS = 12_000
 LEXICON_WORDS = 400
 
 # Patterns that often go with abuse. The label model finds out what each is worth.
@@ -64,6 +64,7 @@ def label_posteriors(ballots: np.ndarray, rated: np.ndarray, rater_accuracy: flo
     prior = float(np.clip(rated.mean(), 1e-3, 0.5))
     posterior = np.where(rated > 0, rater_accuracy, 1 - rater_accuracy)
     for _ in range(rounds):
+        posterior = posterior.astype(np.float32)
         hit = (posterior @ ballots + 0.05) / (posterior.sum() + 1)
         miss = ((1 - posterior) @ ballots + 0.05) / ((1 - posterior).sum() + 1)
         expected = np.outer(posterior, hit) + np.outer(1 - posterior, miss)

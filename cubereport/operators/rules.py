@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubereport.functions import codes, labels
+from cubereport.operators import report
 
 DRY_MATTER = "dry_matter"
 GENERAL = "general"
@@ -244,7 +245,7 @@ def apply_rules(cube: DataFrame, rules: Sequence[Rule], divisor: float = codes.G
     has_plain = any(not r.total for r in rules)
     has_total = any(r.total for r in rules)
     if has_plain and has_total:
-        return plain_rows(matched).unionByName(summed_rows(matched))
+        return report.union_strict([plain_rows(matched), summed_rows(matched)])
     if has_total:
         return summed_rows(matched)
     return plain_rows(matched)

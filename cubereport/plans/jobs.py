@@ -187,7 +187,7 @@ def report_legacy(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT
 
 def food_by_decade(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:
     """Food use including waste, as published in the standard report."""
-    cube = standard_cube(spark, data_dir)
+    cube = report.select_series(standard_cube(spark, data_dir), codes.FOOD_MEMBERS)
     food = reports.report.shape_report(rules.food_total(cube), model)
     return reports.filter_report(food, STANDARD)
 

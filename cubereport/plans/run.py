@@ -32,13 +32,6 @@ class RunResult:
     scenarios: tuple[str, ...] = ()
 
 
-def parse_arguments(args: Sequence[str]) -> tuple[str, str | None, list[str]]:
-    """Job arguments: input, optional output folder, then scenario labels."""
-    if not args:
-        raise ValueError("usage: <input> [<out_dir> [<scenario> ...]]")
-    return args[0], (args[1] if len(args) > 1 else None), list(args[2:])
-
-
 def run_preset(
     spark: SparkSession,
     preset: str | Preset,

@@ -27,9 +27,6 @@ class FileSystem:
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self.path(p))
 
-    def qualified(self, p: str) -> str:
-        return str(self._fs.makeQualified(self.path(p)).toString())
-
     def list_files(self, folder: str, prefix: str = "part-") -> list[str]:
         """Data files of a folder written by Spark, in part-number order."""
         statuses = self._fs.listStatus(self.path(folder))
@@ -39,16 +36,6 @@ class FileSystem:
         )
         return names
 
-    def list_dirs(self, folder: str) -> list[str]:
-        return sorted(str(s.getPath().toString()) for s in self._fs.listStatus(self.path(folder)) if s.isDirectory())
-
-    def write_text(self, p: str, text: str) -> None:
-        out = self._fs.create(self.path(p), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
     def concat(self, target: str, header: str, parts: list[str], buffer: int = 1 << 20) -> None:
         """Write ``header`` then the bytes of every part, streamed, into ``target``."""
         io_utils = self._jvm.org.apache.hadoop.io.IOUtils

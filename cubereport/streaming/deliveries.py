@@ -125,9 +125,8 @@ class ReportUpsert(CurrentCubeUpsert):
         cube = clean.clean_cube(keyed, clean.ASCII, carry=(RUN_KEY, "delivery"))
         matched = rules.match_rules(cube, rules.report_rules(STANDARD.general_variables), STANDARD.gas_divisor)
         keys = standing.select(F.col("ALLRUN").alias(RUN_KEY), F.col("batch_id").alias("delivery"))
-        pieces = rules.plain_rows(matched).withColumn("total", F.lit(False)).unionByName(
-            rules.summed_rows(matched).withColumn("total", F.lit(True)), allowMissingColumns=True).unionByName(
-            keys, allowMissingColumns=True)
+        pieces = report.union_fill([rules.plain_rows(matched).withColumn("total", F.lit(False)),
+                                    rules.summed_rows(matched).withColumn("total", F.lit(True)), keys])
         _overwrite(pieces.withColumn(MICRO_BATCH, F.lit(epoch_id)).select(*PIECE_SCHEMA.names),
                    posixpath.join(self.folder, PIECES), "delivery", MICRO_BATCH)
 

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from cubereport.plans import jobs
-from cubereport.plans.run import parse_arguments, run_preset
+from cubereport.plans.run import run_preset
 from cubereport.sinks import csv
 from cubereport.sources.scan import REPORT_SCHEMA
 from frames import diff, spark_rows
@@ -94,9 +94,8 @@ def test_write_report_csv_job_equals_report(spark, small_dir):
 
 def test_standard_preset_writes_one_dated_file(spark, small_dir, scratch):
     out = os.path.join(scratch, "std")
-    args = [os.path.join(small_dir, "output_ag.parquet"), out, "SSP2-SPA0-BSALL"]
-    inp, out_dir, scen = parse_arguments(args)
-    result = run_preset(spark, "standard", inp, out_dir, scen, date=dt.date(2026, 1, 2))
+    source = os.path.join(small_dir, "output_ag.parquet")
+    result = run_preset(spark, "standard", source, out, ["SSP2-SPA0-BSALL"], date=dt.date(2026, 1, 2))
     assert [os.path.basename(f) for f in result.files] == ["20260102_GLOBIOM_AgMIP.csv"]
     back = csv.read_report_csv(spark, result.files[0])
     assert {r.Scenario for r in back.select("Scenario").distinct().collect()} == {"SSP2-SPA0-BSALL"}

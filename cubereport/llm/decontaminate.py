@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MASKS = ("111011", "1101011", "11000111")
 PASSAGE_WORDS = 13
 LEAST_SHARE = 0.8
-# Seeds of one broadcast table: some 50 MB. A larger benchmark is searched in slices.
+# Seeds of one broadcast table, three numbers each: some 50 MB. A larger benchmark is searched in slices.
 SEEDS_PER_SLICE = 1_000_000
 
 
@@ -39,7 +39,7 @@ def _seeds(words: DataFrame) -> DataFrame:
 def _equal_words(begin: Column, length: Column) -> Column:
     """How many of ``length`` item words from ``begin`` on equal the aligned words of the document."""
     return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, i: n + F.when(
-        F.get("words", F.col("shift") + begin + i) == F.get("item_words", begin + i), 1).otherwise(0))
+        F.get("near", F.col("shift") + begin + i - F.col("near_from")) == F.get("item_words", begin + i), 1).otherwise(0))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int = PASSAGE_WORDS,
@@ -54,27 +54,34 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
     and share (the largest found). Items of under six words and null or empty
     texts match nothing; repeated rows count once.
     """
-    items = benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
+    items = (benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
+             .withColumn("item_key", F.xxhash64("item_id", "words")))
     slices = max(1, math.ceil(_seeds(items).count() / SEEDS_PER_SLICE))
     texts = docs.select("doc_id", word_hashes("text").alias("words"))
-    length = F.least(F.lit(passage_words), F.size("item_words"))
-    found = None
+    near_from = F.greatest(F.lit(0), F.col("at") - passage_words)
+    hits = None
     for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(slices)) == k)
-        known = _seeds(part.select("item_id", "words")).select(
-            "item_id", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed")
-        hits = _seeds(texts).join(F.broadcast(known), "seed").withColumn("shift", F.col("at") - F.col("item_at"))
-        latest = F.size("item_words") - length
-        ahead = F.least(F.col("item_at"), latest)
-        behind = F.greatest(F.lit(0), F.least(F.col("item_at") + F.col("span") - length, latest))
-        windows = F.array(*[F.struct((_equal_words(begin, length) / length).alias("share"), (F.col("shift") + begin).alias("first_word"))
-                            for begin in (ahead, behind)])
-        overlaps = hits.select("doc_id", "item_id", F.inline(windows)).where(F.col("share") >= least_share)
-        found = overlaps if found is None else found.union(overlaps)
-    return found.groupBy("doc_id", "item_id").agg(
-        F.greatest(F.lit(0), F.min("first_word")).alias("first_word"), F.max("share").alias("share"))
+        part = items.where(F.pmod("item_key", F.lit(slices)) == k)
+        known = _seeds(part).select("item_key", F.col("at").alias("item_at"), "seed")
+        found = _seeds(texts).join(F.broadcast(known), "seed").select(
+            "doc_id", "item_key", "item_at", "span", (F.col("at") - F.col("item_at")).alias("shift"), near_from.alias("near_from"),
+            F.slice("words", near_from + 1, F.lit(2 * passage_words)).alias("near"))
+        hits = found if hits is None else hits.union(found)
+
+    length = F.least(F.lit(passage_words), F.size("item_words"))
+    latest = F.size("item_words") - length
+    ahead = F.least(F.col("item_at"), latest)
+    behind = F.greatest(F.lit(0), F.least(F.col("item_at") + F.col("span") - length, latest))
+    windows = F.array(*[F.struct((_equal_words(begin, length) / length).alias("share"), (F.col("shift") + begin).alias("first_word"))
+                        for begin in (ahead, behind)])
+    return (hits.join(items.select("item_key", "item_id", F.col("words").alias("item_words")), "item_key")
+            .select("doc_id", "item_id", F.inline(windows)).where(F.col("share") >= least_share)
+            .groupBy("doc_id", "item_id").agg(F.greatest(F.lit(0), F.min("first_word")).alias("first_word"), F.max("share").alias("share")))
 
 
 def remove_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage; those without an id stay."""
+    """The documents without any benchmark passage; those without an id stay.
+
+    Rows that share an id count as one document.
+    """
     return docs.join(overlaps.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

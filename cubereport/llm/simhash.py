@@ -8,7 +8,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubereport.llm.components import connected_components
@@ -132,28 +132,42 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Returns one row for each row of ``docs``: doc_id, fingerprint (16 hexadecimal
     digits) and component_id, the smallest doc_id that links can reach. Equal texts
     share a fingerprint and are searched once. Texts without a word have
-    fingerprint 0 and are linked like all others. Null ids never name a group.
+    fingerprint 0 and are linked like all others. A null id names a group only if
+    the group has no other. Two more columns tell rows and groups apart where ids
+    repeat: text_hash and ``group``, a number that no other group has.
     """
     @F.pandas_udf("bigint")
     def print_of(text: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in text], dtype=np.uint64).view(np.int64))
 
-    prints = stored(docs.select("doc_id", print_of("text").alias("fingerprint")), "fingerprints")
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), print_of("text").alias("fingerprint")), "fingerprints")
     groups = connected_components(fingerprint_links(prints, max_distance))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     rooted = (first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("component", F.coalesce("component", "fingerprint")))
     least = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = rooted.join(least, "component").select("fingerprint", "component_id")
+    classes = rooted.join(least, "component").select("fingerprint", "component_id", F.col("component").alias("group"))
     return (prints.join(classes, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash", "group"))
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that name their group; the other members of each group go.
+    """One document of each group that ``near_duplicates`` found in ``docs``: the one that names it.
 
-    Only the ids that go are joined, so that the texts need no shuffle while these
-    are few. Rows without an id stay.
+    Where several rows have that id, one with the smallest hash of its text stays.
+    The rows that go are stored first: while their table is small, Spark broadcasts
+    it and the texts need no shuffle.
     """
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    names = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    several = stored(groups.where(names).groupBy("group").agg(
+        F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"), F.count("*").alias("rows")).where("rows > 1"), "repeated-ids")
+    dropped = stored(groups.where(~names).select("doc_id", "text_hash").union(
+        groups.where(names).join(several.select("group"), "group").select("doc_id", "text_hash")), "duplicates")
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+
+    def same_row(other: DataFrame) -> Column:
+        return (rows["_text_hash"] == other["text_hash"]) & rows["doc_id"].eqNullSafe(other["doc_id"])
+
+    single = rows.join(dropped, same_row(dropped), "left_anti")
+    repeated = rows.join(several, same_row(several), "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return single.union(repeated).select(docs.columns)

@@ -79,6 +79,16 @@ def test_simhash_equals_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, a), (3, c), (None, c), (None, "alone"), (3, b), (4, None), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = simhash.keep_one_of_each(docs, simhash.near_duplicates(docs)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept if r.doc_id != 4), key=str) == sorted([(1, a), (1, b), (3, c), (None, "alone")], key=str)
+    assert sum(r.doc_id == 4 for r in kept) == 1
+
+
 def test_split_trees_find_the_same_groups(spark):
     rng = random.Random(3)
     values = [rng.getrandbits(20) for _ in range(300)]

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubereport.llm.storage import stored
+
 # Each mask compares five words and ignores the positions marked 0, so that a
 # passage with any one word in four replaced, or two in seven, still shares a seed.
 MASKS = ("111011", "1101011", "11000111")
@@ -82,6 +84,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
 def remove_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The documents without any benchmark passage; those without an id stay.
 
-    Rows that share an id count as one document.
+    Rows that share an id count as one document. The ids that go are stored first:
+    while their table is small, Spark broadcasts it and the texts need no shuffle.
     """
-    return docs.join(overlaps.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaked = stored(overlaps.select("doc_id").distinct(), "leaked-ids")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

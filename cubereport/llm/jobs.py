@@ -37,10 +37,10 @@ def vocabulary_file() -> str:
 
 
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected grade, probability of an acceptable grade and selection of every document."""
+    """Expected grade, probability of an acceptable grade and selection of every document, learned from four fifths of the ratings."""
     docs = table(spark, data_dir, "documents")
-    model = quality.fit_quality(docs, graded_labels(table(spark, data_dir, "labels")), 3)
-    return quality.grade_texts(docs.select("doc_id", "text"), model).drop("text")
+    model = quality.fit_quality(docs, graded_labels(table(spark, data_dir, "labels").where(~held_out(5, 0))), 3)
+    return quality.grade_texts(docs.select("doc_id", "text"), model).drop("text").withColumn("held_out", held_out(5, 0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

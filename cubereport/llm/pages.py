@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 SPACES = re.compile(r"[ \t\r\n\f]{2,}|[\t\r\n\f]")
-HIDING = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*[\"']?hidden", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+USED_ATTRIBUTES = re.compile(r"hidden|style|colspan", re.IGNORECASE)
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+MOST_COLUMNS = 1000  # browsers let no cell span more
 RAW = {name: re.compile(rf"</{name}[^>]*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "iframe", "noscript")}
 UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "object", "svg", "select", "datalist"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -28,10 +31,18 @@ IMPLIED_ENDS = {
 }
 
 
+def used_attributes(tag: str) -> dict[str, str]:
+    """The attributes of a tag, if any of them bears on what is shown."""
+    if not USED_ATTRIBUTES.search(tag):
+        return {}
+    return {found[1].lower(): found[2] or found[3] or found[4] or "" for found in ATTRIBUTE.finditer(tag)}
+
+
 class Flow:
     """Lines of text under construction: of the page, or of one table cell."""
 
-    def __init__(self) -> None:
+    def __init__(self, columns: int = 1) -> None:
+        self.columns = columns
         self.lines: list[str] = []
         self.line, self.gap, self.indent, self.marker = "", 0, "", ""
 
@@ -86,7 +97,8 @@ class Page:
             if not self.unseen and name in ("br", "hr"):
                 self.flows[-1].end_line(int(name == "hr"), name == "br" and not self.flows[-1].line)
             return
-        hides = name in UNSEEN or bool(attributes and HIDING.search(attributes))
+        values = used_attributes(attributes)
+        hides = name in UNSEEN or "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
         self.open.append((name, hides))
         self.unseen += hides
         if self.unseen:
@@ -109,7 +121,8 @@ class Page:
         elif name in ("td", "th") and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.flows.append(Flow())
+            columns = re.match(r"\s*(\d{1,4})", values.get("colspan", ""), re.ASCII)
+            self.flows.append(Flow(min(max(1, int(columns[1])), MOST_COLUMNS) if columns else 1))
 
     def end(self, name: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
@@ -133,7 +146,7 @@ class Page:
         if name in ("td", "th") and self.tables and len(self.flows) > 1:
             flow.end_line()
             self.flows.pop()
-            self.tables[-1][-1].append(flow.lines)
+            self.tables[-1][-1] += [flow.lines] + [[]] * (flow.columns - 1)
         elif name == "table" and self.tables:
             for line in table_lines(self.tables.pop()):
                 flow.line = line
@@ -181,7 +194,8 @@ def render_pages(pages: DataFrame) -> DataFrame:
     Missing end tags are implied as browsers do. Scripts, styles, comments and
     hidden elements are left out. Blocks stand on lines of their own, paragraphs,
     lists and tables between blank lines, list items behind a dash or number, and
-    the cells of a table below each other. A column named text is replaced.
+    the cells of a table below each other; a cell that spans columns stands in the
+    first of them. A column named text is replaced.
     """
     @F.pandas_udf("string")
     def rendered(page: pd.Series) -> pd.Series:

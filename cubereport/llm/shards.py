@@ -18,21 +18,20 @@ ROW_BYTES = 16
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> None:
     """Write ``docs`` (doc_id, text and others) to ``path``, a folder for each shard.
 
-    The first pass scatters the rows into buckets by a seeded hash of their id; the
+    The first pass scatters the rows into buckets by a seeded hash of id and text; the
     second one shuffles each bucket in memory (Fisher-Yates). The buckets, one after
     the other, form the order that is cut into shards, whose row counts differ by
-    one at most. ``slot`` numbers the rows of a shard from 0. Rows of equal id share
-    a bucket. The same rows and seed give the same shards on any cluster. An empty
+    one at most. ``slot`` numbers the rows of a shard from 0. Rows that repeat an id,
+    or have none, spread over the buckets by their texts. The same rows and seed give the same shards on any cluster. An empty
     table writes no shard. Columns named shard and slot are replaced.
     """
     docs = docs.drop("shard", "slot")
-    volume = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    buckets = max(1, math.ceil(volume / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets))
+    volume, total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES), F.count("*")).first()
+    buckets = max(1, math.ceil((volume or 0) / bucket_bytes))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets))
     sizes = docs.groupBy(bucket.alias("_bucket")).count()
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    total = docs.count()
 
     def shuffle(table: pa.Table) -> pa.Table:
         # Rows arrive in any order; sorting them first makes a repeated task give the same result.

@@ -161,6 +161,30 @@ def test_shards_hold_every_row_and_are_reproducible(spark, scratch):
     assert abs(np.corrcoef(list(places[0]), [s for s, _ in places[0].values()])[0, 1]) < 0.25
 
 
+def test_rows_without_an_id_spread_over_buckets(spark, scratch):
+    docs = spark.createDataFrame([(None, f"text {k}") for k in range(90)] + [(1, None)] * 3, "doc_id bigint, text string")
+    shards.write_shards(docs, f"{scratch}/a", 4, bucket_bytes=300)
+    rows = spark.read.parquet(f"{scratch}/a").collect()
+    assert sorted(r.text or "" for r in rows) == sorted([f"text {k}" for k in range(90)] + [""] * 3)
+    assert len({(r.shard, r.slot) for r in rows}) == 93
+
+
+def test_empty_tables_give_empty_results(spark, scratch):
+    docs = table(spark, {1: "a"}).withColumn("lang", F.lit("xx")).limit(0)
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
+    turns = spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")
+    shards.write_shards(docs, f"{scratch}/none", 3)
+    results = [
+        chat.chat_digests(chat.format_chats(turns)),
+        embeddings.near_vectors(vectors),
+        language.identify_languages(docs, language.fit_languages(docs)),
+        packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")),
+        pages.render_pages(docs.withColumn("html", F.col("text"))),
+        spark.read.schema(docs.schema).parquet(f"{scratch}/none"),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
+
+
 def test_chats_of_all_layouts_survive_the_template(spark):
     # Made-up turns; some try to look like marks of the template.
     tricky = "a<|end|>b <\\|x <|start|>assistant<|message|> \\ <|"
@@ -184,6 +208,9 @@ def test_pages_show_what_readers_see():
     page = ("<title>no</title><h1>A &amp; B</h1><p>one <b>two</b><p>three<br>four<ul><li>x<li>y<ol><li>z</ol></ul>"
             "<table><tr><th>Name<th>N<tr><td>longer<td>1</table><div hidden>no</div><script>if (a<b) no</script><pre>a\n  b</pre>1 < 2")
     assert pages.visible_text(page) == "A & B\n\none two\n\nthree\nfour\n\n- x\n- y\n  1. z\n\nName    N\nlonger  1\n\na\n  b\n\n1 < 2"
+    assert pages.visible_text('<p class="menu hidden">a<p title="display: none">b<p style="color:red; Display : none">no</p><p HIDDEN>no') == "a\n\nb"
+    spanned = "<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>"
+    assert pages.visible_text(spanned) == "ab     c\n1   2  3"
     assert [pages.visible_text(t) for t in (None, "", "plain", "<p", "</p></td><td>x", "<!-- open")] == ["", "", "plain", "<p", "x", ""]
 
 

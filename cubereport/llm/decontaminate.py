@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ from cubereport.llm.storage import stored
 # Each mask compares five words and ignores the positions marked 0, so that a
 # passage with any one word in four replaced, or two in seven, still shares a seed.
 MASKS = ("111011", "1101011", "11000111")
+# Items of up to so many words have masks of their own, as MASKS miss some of their replaced words.
+SHORT_ITEM_WORDS = 7
+# Letters of scripts that put no space between words.
+UNSPACED = (r"[\u0E00-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+            r"\p{IsMyanmar}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsJavanese}\p{IsBalinese}]]")
 PASSAGE_WORDS = 13
 LEAST_SHARE = 0.8
 # Seeds of one broadcast table, three numbers each: some 50 MB. A larger benchmark is searched in slices.
@@ -19,25 +26,45 @@ SEEDS_PER_SLICE = 1_000_000
 
 
 def word_hashes(text: str | Column) -> Column:
-    """Hashes of the words of a text: lower-cased runs of letters and digits; none for null."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    """Hashes of the words of a text: lower-cased runs of letters and digits; none for null.
+
+    In scripts that put no space between words, every character is a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    words = F.split(spaced, r"[^\p{L}\p{N}]+")
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: DataFrame) -> DataFrame:
+def _short_item_masks(items: DataFrame, least_share: float) -> list[str]:
+    """For each length of short items: masks of the whole item without any words that may be replaced."""
+    lengths = items.select(F.size("words")).where(F.size("words").between(1, SHORT_ITEM_WORDS)).distinct().collect()
+    masks = []
+    for (length,) in sorted(lengths):
+        replaced = sum((length - k) / length >= least_share for k in range(1, length))
+        masks += ["".join("0" if i in gone else "1" for i in range(length)) for gone in combinations(range(length), replaced)]
+    return masks
+
+
+def _seeds(words: DataFrame, masks: Sequence[str]) -> DataFrame:
     """A row for each mask and each position where it fits: ``at``, ``span`` and ``seed``, beside the columns of ``words``."""
-    last = F.size("words") - min(map(len, MASKS))
+    last = F.size("words") - min(map(len, masks))
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     placed = words.select("*", F.explode(starts).alias("at"))
     seeds = F.array(*[
         F.struct(F.lit(len(mask)).alias("span"),
                  F.when(F.size("words") - F.col("at") >= len(mask),
-                        F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]))
+                        F.xxhash64(F.lit(int("1" + mask, 2)), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]))
                  .alias("seed"))
-        for k, mask in enumerate(MASKS)])
+        for mask in masks])
     return placed.select("*", F.inline(seeds)).where("seed is not null")
 
 
+def _item_seeds(items: DataFrame, short_masks: Sequence[str]) -> DataFrame:
+    """The seeds of benchmark items; each of ``short_masks`` is for items of its own length only."""
+    seeds = _seeds(items, MASKS)
+    return seeds.union(_seeds(items, short_masks).where(F.col("span") == F.size("words"))) if short_masks else seeds
+
+
 def _equal_words(begin: Column, length: Column) -> Column:
     """How many of ``length`` item words from ``begin`` on equal the aligned words of the document."""
     return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, i: n + F.when(
@@ -53,19 +80,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
     (of the whole item, if it is shorter) agree in their places, whatever stands
     in the others. Returns one row for each document and item that overlap:
     doc_id, item_id, first_word (of the overlap in the document, counted from 0)
-    and share (the largest found). Items of under six words and null or empty
-    texts match nothing; repeated rows count once.
+    and share (the largest found). An item of one word overlaps wherever that word
+    stands. Null and empty texts match nothing; repeated rows count once.
     """
     items = (benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
              .withColumn("item_key", F.xxhash64("item_id", "words")))
-    slices = max(1, math.ceil(_seeds(items).count() / SEEDS_PER_SLICE))
+    short_masks = _short_item_masks(items, least_share)
+    slices = max(1, math.ceil(_item_seeds(items, short_masks).count() / SEEDS_PER_SLICE))
     texts = docs.select("doc_id", word_hashes("text").alias("words"))
     near_from = F.greatest(F.lit(0), F.col("at") - passage_words)
     hits = None
     for k in range(slices):
         part = items.where(F.pmod("item_key", F.lit(slices)) == k)
-        known = _seeds(part).select("item_key", F.col("at").alias("item_at"), "seed")
-        found = _seeds(texts).join(F.broadcast(known), "seed").select(
+        known = _item_seeds(part, short_masks).select("item_key", F.col("at").alias("item_at"), "seed")
+        found = _seeds(texts, [*MASKS, *short_masks]).join(F.broadcast(known), "seed").select(
             "doc_id", "item_key", "item_at", "span", (F.col("at") - F.col("item_at")).alias("shift"), near_from.alias("near_from"),
             F.slice("words", near_from + 1, F.lit(2 * passage_words)).alias("near"))
         hits = found if hits is None else hits.union(found)

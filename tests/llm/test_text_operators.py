@@ -116,6 +116,24 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontaminate.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    rng = random.Random(13)
+    items = {n: [f"item{n}word{k}" for k in range(n)] for n in range(1, 10)}
+    texts, want = {}, set()
+    for n, words in items.items():
+        for k in range(-1, n):
+            doc_id = 100 * n + k + 1
+            texts[doc_id] = " ".join([prose(rng, 9), *(w if i != k else "other" for i, w in enumerate(words)), prose(rng, 9)])
+            want |= {(doc_id, n)} if k < 0 or n >= 5 else set()
+    # Made-up questions in scripts without spaces, quoted within longer clauses.
+    unspaced = {20: "水在多少度时会沸腾", 21: "みずはなんどでふっとうしますか", 22: "น้ำเดือดที่กี่องศา"}
+    texts |= {2000 + n: f"甲乙丙{text}丁戊己" for n, text in unspaced.items()} | {2100: "水会在零度时结冰"}
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()] + list(unspaced.items()), "item_id bigint, text string")
+    found = decontaminate.benchmark_overlaps(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want | {(2000 + n, n) for n in unspaced}
+    assert {r.first_word for r in found if r.item_id < 10} == {9} and {r.first_word for r in found if r.item_id >= 20} == {3}
+
+
 def test_packing_keeps_every_id_once(spark):
     rng = random.Random(5)
     texts = {k: prose(rng, rng.choice((1, 40, 400, 3000))) for k in range(60)}

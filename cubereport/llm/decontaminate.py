@@ -65,12 +65,6 @@ def _item_seeds(items: DataFrame, short_masks: Sequence[str]) -> DataFrame:
     return seeds.union(_seeds(items, short_masks).where(F.col("span") == F.size("words"))) if short_masks else seeds
 
 
-def _equal_words(begin: Column, length: Column) -> Column:
-    """How many of ``length`` item words from ``begin`` on equal the aligned words of the document."""
-    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, i: n + F.when(
-        F.get("near", F.col("shift") + begin + i - F.col("near_from")) == F.get("item_words", begin + i), 1).otherwise(0))
-
-
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int = PASSAGE_WORDS,
                        least_share: float = LEAST_SHARE) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
@@ -98,14 +92,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
             F.slice("words", near_from + 1, F.lit(2 * passage_words)).alias("near"))
         hits = found if hits is None else hits.union(found)
 
+    # Every window of the item that holds the seed is compared, from the one that ends with it to the one that begins with it.
     length = F.least(F.lit(passage_words), F.size("item_words"))
-    latest = F.size("item_words") - length
-    ahead = F.least(F.col("item_at"), latest)
-    behind = F.greatest(F.lit(0), F.least(F.col("item_at") + F.col("span") - length, latest))
-    windows = F.array(*[F.struct((_equal_words(begin, length) / length).alias("share"), (F.col("shift") + begin).alias("first_word"))
-                        for begin in (ahead, behind)])
-    return (hits.join(items.select("item_key", "item_id", F.col("words").alias("item_words")), "item_key")
-            .select("doc_id", "item_id", F.inline(windows)).where(F.col("share") >= least_share)
+    first = F.greatest(F.lit(0), F.least(F.col("item_at"), F.col("item_at") + F.col("span") - length))
+    last = F.least(F.col("item_at"), F.size("item_words") - length)
+    equal = F.transform(F.sequence(first, last + length - 1), lambda i: F.when(
+        F.get("near", F.col("shift") + i - F.col("near_from")) == F.get("item_words", i), 1).otherwise(0))
+    windows = (hits.join(items.select("item_key", "item_id", F.col("words").alias("item_words")), "item_key")
+               .select("doc_id", "item_id", "shift", length.alias("length"), first.alias("first"), equal.alias("equal"),
+                       F.explode(F.sequence(first, last)).alias("begin")))
+    agreed = F.aggregate(F.slice("equal", F.col("begin") - F.col("first") + 1, F.col("length")), F.lit(0), lambda n, one: n + one)
+    return (windows.select("doc_id", "item_id", (F.col("shift") + F.col("begin")).alias("first_word"), (agreed / F.col("length")).alias("share"))
+            .where(F.col("share") >= least_share)
             .groupBy("doc_id", "item_id").agg(F.greatest(F.lit(0), F.min("first_word")).alias("first_word"), F.max("share").alias("share")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -134,6 +135,17 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     assert {r.first_word for r in found if r.item_id < 10} == {9} and {r.first_word for r in found if r.item_id >= 20} == {3}
 
 
+def test_quotes_from_long_items_are_found_whichever_words_are_replaced(spark):
+    rng = random.Random(14)
+    item = [f"term{k}" for k in range(40)]
+    patterns = [gone for n in range(3) for gone in combinations(range(13), n)]
+    texts = {k: " ".join([prose(rng, 15), *("other" if i in gone else w for i, w in enumerate(item[14:27])), prose(rng, 15)])
+             for k, gone in enumerate(patterns)}
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = {r.doc_id: r.share for r in decontaminate.benchmark_overlaps(table(spark, texts), benchmark).collect()}
+    assert found == {k: pytest.approx(1 - len(gone) / 13) for k, gone in enumerate(patterns)}
+
+
 def test_packing_keeps_every_id_once(spark):
     rng = random.Random(5)
     texts = {k: prose(rng, rng.choice((1, 40, 400, 3000))) for k in range(60)}

@@ -51,14 +51,15 @@ class Layout:
         return (F.transform(self.items, lambda item: turn(lambda name: item[name])) if self.items else F.array(turn(F.col))).cast(TURN)
 
 
+# Where a row fits several layouts, the first one reads it.
 LAYOUTS = (
-    Layout(items="", role="role", text="text", optional=("role", "text")),
     Layout(items="messages", role="role", text="content"),
     Layout(items="conversations", role="from", text="value", roles={"human": "user", "gpt": "assistant"}),
     Layout(turns=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout(turns=(("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout(turns=(("user", ("instruction", "input")), ("assistant", ("output",))), optional=("input",)),
     Layout(turns=(("system", ("system",)), ("user", ("question",)), ("assistant", ("answer",))), optional=("system",)),
+    Layout(items="", role="role", text="text", optional=("role", "text")),
 )
 
 
@@ -77,24 +78,39 @@ def fingerprint(paths) -> str:
 
 
 def canonical_turns(chats: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """The turns of each row, read by the layout that the row's own field paths select.
+    """The turns of each row, read by the first layout whose own fields are filled in it.
 
-    A row's fingerprint covers the fields that any layout knows and that are not
-    null in it, so rows of different layouts can share a table, and other columns
-    do not matter. Rows that fit no layout have no turns.
+    Each layout looks at the fingerprint of its own fields only, so rows of different
+    layouts can share a table, and other columns do not matter. An empty list is
+    no filled field. A text in the field ``system`` beside a whole chat opens it,
+    unless the chat has a system turn. Rows that fit no layout have no turns.
     """
     known = {path for layout in layouts for path in layout.paths()}
-    here = sorted(known & set(field_paths(chats.schema)))
-    filled = [F.when(F.col(path.split("[]")[0]).isNotNull(), path) for path in here]
-    own = F.sha2(F.concat_ws("\n", *filled), 256)
+    here = known & set(field_paths(chats.schema))
+
+    def filled(paths) -> Column:
+        def present(path: str) -> Column:
+            name, *listed = path.split("[]")
+            return F.size(name) > 0 if listed else F.col(name).isNotNull()
+
+        return F.concat_ws("\n", *[F.when(present(path), path) for path in sorted(paths)])
+
     turns = F.lit(None).cast(TURN)
-    for layout in layouts:
-        paths, absent = layout.paths(), [p for p in layout.paths() if p in layout.optional]
-        if set(paths) - set(absent) <= set(here):
-            prints = {fingerprint(set(paths) - set(gone)) for n in range(len(absent) + 1) for gone in combinations(absent, n)}
-            present = layout if set(paths) <= set(here) else Layout(
-                tuple((role, tuple(n for n in names if n in here)) for role, names in layout.turns if set(names) & set(here)))
-            turns = F.when(own.isin(*sorted(prints)), present.column()).otherwise(turns)
+    for layout in reversed(layouts):
+        paths, absent = set(layout.paths()), [p for p in layout.paths() if p in layout.optional]
+        if paths - set(absent) <= here:
+            prints = {fingerprint(paths - set(gone)) for n in range(len(absent) + 1) for gone in combinations(absent, n) if paths - set(gone)}
+            fits = F.sha2(filled(paths & here), 256).isin(*sorted(prints))
+            if paths == set(absent):
+                fits |= filled(here) == ""
+            own = layout if paths <= here else Layout(
+                tuple((role, tuple(n for n in names if n in here)) for role, names in layout.turns if set(names) & here))
+            said = own.column()
+            if "system" in here - paths and layout.items != "":
+                opening = F.array(F.struct(F.lit("system").alias("role"), F.col("system").alias("text"))).cast(TURN)
+                apart = F.col("system").isNotNull() & ~F.exists(said, lambda t: t["role"] == "system")
+                said = F.when(apart, F.concat(opening, said)).otherwise(said)
+            turns = F.when(fits, said).otherwise(turns)
     return F.coalesce(turns, F.array().cast(TURN))
 
 

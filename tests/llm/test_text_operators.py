@@ -234,6 +234,24 @@ def test_chats_of_all_layouts_survive_the_template(spark):
     assert digest[4].n_turns == 0
 
 
+def test_chats_keep_their_turns_beside_other_known_fields(spark):
+    # Made-up turns.
+    said, pair = [("user", "hi"), ("assistant", "yes")], [("human", "hi"), ("gpt", "yes")]
+    listed, told = "array<struct<role:string,content:string>>", "array<struct<from:string,value:string>>"
+    sources = [
+        ([(1, "do", "it", "ok", "do it ok")], "conv_id int, instruction string, input string, output string, text string"),
+        ([(2, "hi", said), (3, "hi", None)], f"conv_id int, prompt string, messages {listed}"),
+        ([(4, "be kind", pair), (5, None, pair), (6, "be kind", [("system", "be brief"), *pair])], f"conv_id int, system string, conversations {told}"),
+        ([(7, 0, "user", "hi", "x", "y", "z"), (7, 1, "assistant", "yes", None, "y", None)],
+         "conv_id int, turn int, role string, text string, input string, system string, prompt string"),
+        ([(8, "hi", "yes", [])], f"conv_id int, prompt string, response string, messages {listed}"),
+    ]
+    formatted = chat.format_chats(*[spark.createDataFrame(rows, schema) for rows, schema in sources])
+    got = {r.conv_id: [tuple(t) for t in r.turns] for r in chat.read_chats(formatted).collect()}
+    assert got == {1: [("user", "do\n\nit"), ("assistant", "ok")], 2: said, 3: [], 4: [("system", "be kind"), *said], 5: said,
+                   6: [("system", "be brief"), *said], 7: said, 8: said}
+
+
 def test_pages_show_what_readers_see():
     page = ("<title>no</title><h1>A &amp; B</h1><p>one <b>two</b><p>three<br>four<ul><li>x<li>y<ol><li>z</ol></ul>"
             "<table><tr><th>Name<th>N<tr><td>longer<td>1</table><div hidden>no</div><script>if (a<b) no</script><pre>a\n  b</pre>1 < 2")

@@ -18,6 +18,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 MOST_COLUMNS = 1000  # browsers let no cell span more
 RAW = {name: re.compile(rf"</{name}[^>]*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "iframe", "noscript")}
 UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "object", "svg", "select", "datalist"}
+# Any other element, and any text, ends an open head.
+HEAD_CONTENT = {"base", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr"}
 BLOCK = SPACED | {"div", "section", "article", "header", "footer", "nav", "main", "aside", "li", "dt", "dd", "form",
@@ -85,7 +87,13 @@ class Page:
         self.flows, self.tables, self.lists = [Flow()], [], []
         self.unseen = 0
 
+    def end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def start(self, name: str, attributes: str) -> None:
+        if name not in HEAD_CONTENT:
+            self.end_head()
         ends, within = IMPLIED_ENDS.get(name, ({"p"}, {"table", "td", "th", "button"}) if name in BLOCK else (set(), set()))
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in ends:
@@ -167,6 +175,8 @@ def visible_text(page: str | None) -> str:
         while stop >= 0 and not (tag := TOKEN.match(page, stop)):
             stop = page.find("<", stop + 1)
         stop = stop if tag else len(page)
+        if shown.unseen and page[at:stop].strip(" \t\r\n\f"):
+            shown.end_head()
         if stop > at and not shown.unseen:
             shown.flows[-1].write(html.unescape(page[at:stop]), any(name == "pre" for name, _ in shown.open))
         if not tag:

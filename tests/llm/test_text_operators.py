@@ -262,6 +262,12 @@ def test_pages_show_what_readers_see():
     assert [pages.visible_text(t) for t in (None, "", "plain", "<p", "</p></td><td>x", "<!-- open")] == ["", "", "plain", "<p", "x", ""]
 
 
+def test_heads_without_an_end_tag_hide_no_text():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title> <style>p {}</style><script>no</script><template><p>no</template>\n"
+    for body in ("<p>Hello</html>", "Hello", "<br>Hello", "</head><p>Hello", "<body>Hello", "<head><div>Hello"):
+        assert pages.visible_text(head + body).strip() == "Hello"
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     seeds = rng.normal(size=(12, 16))

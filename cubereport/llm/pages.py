@@ -14,7 +14,7 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^
 SPACES = re.compile(r"[ \t\r\n\f]{2,}|[\t\r\n\f]")
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
 USED_ATTRIBUTES = re.compile(r"hidden|style|colspan", re.IGNORECASE)
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+HIDING_STYLE = re.compile(r"(?:^|;|\*/)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 MOST_COLUMNS = 1000  # browsers let no cell span more
 RAW = {name: re.compile(rf"</{name}[^>]*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "iframe", "noscript")}
 UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "object", "svg", "select", "datalist"}
@@ -156,6 +156,7 @@ class Page:
             self.flows.pop()
             self.tables[-1][-1] += [flow.lines] + [[]] * (flow.columns - 1)
         elif name == "table" and self.tables:
+            flow.end_line()  # text outside the cells stands before the table
             for line in table_lines(self.tables.pop()):
                 flow.line = line
                 flow.end_line()

@@ -268,6 +268,11 @@ def test_heads_without_an_end_tag_hide_no_text():
         assert pages.visible_text(head + body).strip() == "Hello"
 
 
+def test_styles_of_other_names_and_text_between_cells_are_shown():
+    assert pages.visible_text('<p style="backface-visibility:hidden">a<p style="color:red; visibility:hidden">no<p style="/* */display:none">no') == "a"
+    assert pages.visible_text("<table>Note<tr><td>x<td>y</table>z") == "Note\nx  y\n\nz"
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     seeds = rng.normal(size=(12, 16))

@@ -24,6 +24,8 @@ EVEN_COST_TOKENS = 4096
 CACHED_WORDS = 600_000
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Marks that the vocabulary encodes as one id wherever they stand in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PACKED = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
@@ -48,7 +50,7 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def text(self, text: str | None) -> np.ndarray:
         """The ids of a whole text.
@@ -72,7 +74,7 @@ def word_tokens(vocabulary: str) -> WordTokens:
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     name = os.path.basename(vocabulary)
-    return WordTokens(tiktoken.Encoding(name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}))
+    return WordTokens(tiktoken.Encoding(name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS))
 
 
 def sequence_cost(tokens: np.ndarray | int) -> np.ndarray | float:

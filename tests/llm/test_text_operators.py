@@ -149,10 +149,10 @@ def test_quotes_from_long_items_are_found_whichever_words_are_replaced(spark):
 def test_packing_keeps_every_id_once(spark):
     rng = random.Random(5)
     texts = {k: prose(rng, rng.choice((1, 40, 400, 3000))) for k in range(60)}
-    texts |= {100: None, 101: "", 102: " two  spaces \n here ", 103: "it's <|endoftext|> 12,5 née\tÅ 北京 ½", 104: " x", 105: "a  b c"}
+    texts |= {100: None, 101: "", 102: " two  spaces \n here ", 103: "it's <|endoftext|> 12,5 née\tÅ 北京 ½", 104: " x", 105: "a  b c",
+              106: "<|endoftext|>", 107: "a<|endoftext|>b <|endoftext|><|endoftext|> c", 108: "a  <|endoftext|>  b <|endoftext|> "}
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = packing.pack_documents(table(spark, texts).repartition(2), os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=512).collect()
     back, used = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):

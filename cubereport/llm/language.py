@@ -135,12 +135,12 @@ def fit_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, steps: int = 120, se
 
     A passage from a hashed place of at most ``rows`` documents is enough to learn the
     weights of features and transitions, by gradient ascent on the likelihood of
-    mixed chains. Without any document the model knows no language.
+    mixed chains. Rare languages have a minimum of documents among them. Without any document the model knows no language.
     """
     begin = F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int")
     passages = docs.where("lang is not null").select(
         "doc_id", "lang", F.lower(F.substring("text", begin, F.lit(SAMPLE_CHARS))).alias("passage"))
-    sample = hashed_sample(passages, "doc_id", rows).dropna().toPandas()
+    sample = hashed_sample(passages, "doc_id", rows, by="lang").dropna().toPandas()
     found = [(lang, word_features(p.encode())) for lang, p in zip(sample["lang"], sample["passage"])]
     found = [(lang, f) for lang, f in found if len(f)]
     languages = sorted({lang for lang, _ in found})

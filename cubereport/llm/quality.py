@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubereport.llm.sampling import hashed_sample
-from cubereport.llm.text_model import OrdinalModel, fit_ordinal, text_codes
+from cubereport.llm.text_model import OrdinalModel, fit_ordinal, text_codes, with_grade_shares
 
 # Rated documents to learn from: enough for a few thousand frequent words, and
 # small enough (some 50 MB of codes) to fit the model in one place.
@@ -19,20 +19,23 @@ SAMPLE_ROWS = 8_000
 
 def rated_sample(docs: DataFrame, ratings: DataFrame, column: str, rows: int = SAMPLE_ROWS,
                  features: Callable[[str | None], np.ndarray] = text_codes) -> pd.DataFrame:
-    """At most ``rows`` rated documents, chosen by a hash of their id, as hashed codes."""
-    chosen = hashed_sample(ratings.select("doc_id", F.col(column).alias("rating")).dropna(), "doc_id", rows)
+    """At most ``rows`` rated documents, chosen by a hash of their id, as hashed codes.
+
+    Rare ratings are drawn more densely; ``weight`` says how many ratings a row stands for.
+    """
+    chosen = hashed_sample(ratings.select("doc_id", F.col(column).alias("rating")).dropna(), "doc_id", rows, by="rating")
 
     @F.pandas_udf("array<bigint>")
     def codes(text: pd.Series) -> pd.Series:
         return pd.Series([features(t).view(np.int64) for t in text], dtype=object)
 
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", codes("text").alias("codes"), "rating"))
+             .select("doc_id", codes("text").alias("codes"), "rating", "weight"))
     rows = found.toArrow().combine_chunks()
     lists = rows["codes"].combine_chunks()
     ends = lists.offsets.to_numpy()
     codes_of = np.split(lists.values.to_numpy()[:ends[-1]].view(np.uint64), ends[1:-1]) if len(rows) else []
-    sample = rows.select(["doc_id", "rating"]).to_pandas()
+    sample = rows.select(["doc_id", "rating", "weight"]).to_pandas()
     sample["codes"] = pd.Series(codes_of, dtype=object)
     return sample.sort_values(["doc_id", "rating"], ignore_index=True)
 
@@ -45,7 +48,8 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, rows: int =
     """
     valid = ratings.where(F.col("grade").between(0, n_grades - 1))
     sample = rated_sample(docs, valid, "grade", rows)
-    return fit_ordinal(list(sample["codes"]), np.eye(n_grades)[sample["rating"].astype(int)])
+    documents, grades = list(sample["codes"]), np.eye(n_grades)[sample["rating"].astype(int)]
+    return with_grade_shares(fit_ordinal(documents, grades), documents, grades, sample["weight"].to_numpy())
 
 
 def grade_texts(docs: DataFrame, model: OrdinalModel, least_grade: int = 1, least_tail: float = 0.5) -> DataFrame:

@@ -134,3 +134,22 @@ def fit_ordinal(documents: list[np.ndarray], grades: np.ndarray, least_documents
     free = values[len(codes):]
     thresholds = free[0] + np.concatenate([[0.0], np.cumsum(np.exp(free[1:]))])
     return OrdinalModel(codes, values[:len(codes)], thresholds)
+
+
+def with_grade_shares(model: OrdinalModel, documents: list[np.ndarray], grades: np.ndarray, weights: np.ndarray) -> OrdinalModel:
+    """Move the thresholds to the grade shares of all rows, where the sample was drawn unevenly.
+
+    With each document counted ``weights`` times, the mean probability of at least
+    each grade becomes the share of such documents.
+    """
+    if not len(weights) or np.ptp(weights) == 0:
+        return model
+    weights = weights / weights.sum()
+    margins = np.array([model.margin(codes) for codes in documents])
+    wanted = np.clip(np.cumsum((weights @ grades)[::-1])[::-1][1:], 1e-9, 1 - 1e-9)
+    low, high = np.full(len(wanted), margins.min() - 30), np.full(len(wanted), margins.max() + 30)
+    for _ in range(60):
+        middle = (low + high) / 2
+        above = weights @ OrdinalModel(model.codes, model.weights, middle).tails(margins) > wanted
+        low, high = np.where(above, middle, low), np.where(above, high, middle)
+    return OrdinalModel(model.codes, model.weights, (low + high) / 2)

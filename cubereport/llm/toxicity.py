@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubereport.llm.quality import rated_sample
-from cubereport.llm.text_model import OrdinalModel, fit_ordinal, text_codes
+from cubereport.llm.text_model import OrdinalModel, fit_ordinal, text_codes, with_grade_shares
 
 # Labelled documents to learn from, and the number of lexicon words that vote.
 SAMPLE_ROWS = 12_000
@@ -95,7 +95,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     documents = [codes[codes >= len(PATTERNS)] for codes in sample["codes"]]
     voters = np.concatenate([np.arange(len(PATTERNS), dtype=np.uint64), mine_lexicon(documents, toxic)])
     posterior = label_posteriors(votes(list(sample["codes"]), voters), toxic)
-    return fit_ordinal(documents, np.column_stack([1 - posterior, posterior]))
+    model = fit_ordinal(documents, np.column_stack([1 - posterior, posterior]))
+    return with_grade_shares(model, documents, np.column_stack([1 - toxic, toxic]), sample["weight"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:

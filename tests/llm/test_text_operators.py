@@ -310,6 +310,26 @@ def test_grades_and_toxicity_on_held_out_rows(spark):
     assert quality.grade_texts(docs, quality.fit_quality(docs, rated.limit(0), 3)).where("not selected").count() == 0
 
 
+def test_rare_classes_are_learned_from_a_small_sample(spark):
+    # Made-up words stand for abuse and for a rare language.
+    rng = random.Random(15)
+    toxic, rare = set(range(0, 4000, 400)), set(range(7, 4000, 400))
+    texts = {k: prose(rng, 20) + " vilefool" * (k in toxic) for k in range(4000)} | {5000: prose(rng, 20) + " vilefool", 5001: prose(rng, 20)}
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(k, int(k in toxic)) for k in range(4000)], "doc_id bigint, toxic int")
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, rows=400)).where("predicted = 1").collect()
+    assert {r.doc_id for r in found} == toxic | {5000}
+
+    def words(ends):
+        return " ".join(rng.choice(WORDS) + rng.choice(ends) for _ in range(40))
+
+    ends = {"xx": ("ung", "keit", "lich"), "yy": ("eau", "tion", "oux"), "zz": ("ski", "owicz", "aja")}
+    rows = [(k, words(ends[lang]), lang) for k in range(4000) for lang in ["zz" if k in rare else ("xx", "yy")[k % 2]]]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), rows=300)
+    named = language.identify_languages(table(spark, {k: words(e) for k, e in enumerate(ends.values())}), model).collect()
+    assert {r.doc_id: r.lang_pred for r in named} == dict(enumerate(ends))
+
+
 def test_correlated_voters_count_once():
     rng = np.random.default_rng(9)
     truth = rng.random(4000) < 0.2

@@ -8,11 +8,13 @@ Each takes the session and the folder that holds ``documents.parquet``,
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubereport.llm import decontaminate, embeddings, language, packing, pages, quality, shards, simhash, toxicity
+from cubereport.llm import (collocations, decontaminate, embeddings, language, neighbours, packing, pages, quality, shards, simhash,
+                            toxicity)
 from cubereport.session import fresh_dir
 
 
@@ -36,6 +38,11 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def collocations_sql() -> str:
+    """What ``language_phrases`` returns, in the SQL of DuckDB over a view named documents."""
+    return (resources.files("cubereport.llm") / "collocations.sql").read_text(encoding="utf-8")
+
+
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade, probability of an acceptable grade and selection of every document, learned from four fifths of the ratings."""
     docs = table(spark, data_dir, "documents")
@@ -93,3 +100,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors with a cosine of 0.98 or more."""
     return embeddings.near_vectors(table(spark, data_dir, "embeddings"), least_cosine=0.98)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best collocations of every language."""
+    return collocations.mine_phrases(table(spark, data_dir, "documents"), top=2000, least_count=10, covering_percent=50)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, count=5)

@@ -32,8 +32,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(points: np.ndarray, links: int) -> np.ndarray:
     """The numbers of the nearest other points of each unit vector, in no order."""
     found = []
-    for start in range(0, len(points), 1024):
-        cosine = points[start:start + 1024] @ points.T
+    for start in range(0, len(points), 128):
+        cosine = points[start:start + 128] @ points.T
         cosine[np.arange(len(cosine)), start + np.arange(len(cosine))] = -np.inf
         found.append(np.argpartition(-cosine, links - 1, axis=1)[:, :links])
     return np.concatenate(found)

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubereport.functions import codes
-from cubereport.operators import audit, clean, deliveries, publish, report, rules
-from cubereport.plans import changes, ingest, reports, run
+from cubereport.operators import audit, clean, deliveries, drift, history, near_miss, publish, report, rules
+from cubereport.plans import balances, changes, ingest, reports, run
 from cubereport.plans.profiles import LEGACY, PRESETS, STANDARD
-from cubereport.session import fresh_dir
-from cubereport.sinks import csv
+from cubereport.session import fresh_dir, shared_dir
+from cubereport.sinks import csv, current
 from cubereport.sources import scan
 from cubereport.streaming import deliveries as streams
 
@@ -257,6 +257,11 @@ def unmatched_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unmatched_series(standard_cube(spark, data_dir), rules.report_rules())
 
 
+def near_miss_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted series that a misspelt one probably means."""
+    return near_miss.near_miss_series(standard_cube(spark, data_dir), rules.report_rules())
+
+
 def gas_unit_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.gas_unit_misses(standard_cube(spark, data_dir))
 
@@ -314,9 +319,25 @@ def quarantine_cube_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Deliveries.
 
-def current_cube_from_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of each run's newest delivery."""
-    return deliveries.current_cube(batches(spark, data_dir))
+def current_cube_from_batches(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """All rows of each run's newest delivery, from a table partitioned by run.
+
+    ``table`` is the folder of a table to update; without it, one is made in a fresh folder.
+    """
+    given, table = batches(spark, data_dir), table or fresh_dir(spark, "current-cube")
+    shared_dir(spark)
+    current.update_current(given, table)
+    return current.read_current(spark, table, given.schema)
+
+
+def value_drift(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Each batch's values against those of all earlier ones, from stored summaries of every batch.
+
+    ``table`` is the folder of the summaries of earlier calls; without it, one is made in a fresh folder.
+    """
+    table = table or fresh_dir(spark, "value-summaries")
+    drift.store_summaries(batches(spark, data_dir), table)
+    return drift.value_drift(drift.read_summaries(spark, table))
 
 
 def report_standard_from_batches(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL,
@@ -353,10 +374,42 @@ def upsert_report_by_scenario(spark: SparkSession, data_dir: str, model: str = c
     return publish.read_table(spark, table)
 
 
+def published_report_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every version that each scenario of the published report has had.
+
+    ``table`` is the folder of a published table to go on with. Without it, one is made
+    from the exported published report in a fresh folder.
+    """
+    shared_dir(spark)
+    if table is None:
+        table = fresh_dir(spark, "published-history")
+        history.start_table(published(spark, data_dir), table)
+    history.publish_deliveries(batches(spark, data_dir), table)
+    return history.versions(spark, table)
+
+
 def report_diff_vs_published(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:
     return publish.diff_vs_published(published(spark, data_dir), report_standard(spark, data_dir, model))
 
 
+# Balances and spreads.
+
+def region_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.region_balance(report_standard_unfiltered(spark, data_dir))
+
+
+def commodity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.commodity_balance(raw_cube(spark, data_dir))
+
+
+def report_filled_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.filled_years(raw_cube(spark, data_dir))
+
+
+def report_run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.run_spread(raw_cube(spark, data_dir))
+
+
 # Changes between runs, scenarios and jobs.
 
 def legacy_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:

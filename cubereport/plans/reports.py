@@ -3,7 +3,8 @@
 Every report is one lazy plan. The cube is scanned for the plain rows and once
 more for the total members; the rule table is broadcast once and reused; the
 only shuffle is the partial-then-final aggregation of the four totals (plus the
-range sort of profiles that order by scenario). Report filters are written
+range sort of profiles that order by scenario, whose filtered rows are stored first).
+Report filters are written
 after the union, and Catalyst pushes them below the union and the aggregation.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cubereport.functions import codes
 from cubereport.operators import clean, report, rules
 from cubereport.plans.profiles import COMPREHENSIVE, LEGACY, STANDARD, Profile
+from cubereport.session import stored
 
 
 def clean_for(raw: DataFrame, profile: Profile = STANDARD, keep_run: bool = False) -> DataFrame:
@@ -68,7 +70,8 @@ def filter_report(
     df = report.exclude_regions(df, profile.excluded_regions)
     df = report.exclude_variables(df, profile.excluded_variables)
     if profile.sorted_by_scenario:
-        df = report.sort_by_scenario(df)
+        # A range sort reads its input twice, first to find the ranges. Stored rows are not computed twice.
+        df = report.sort_by_scenario(stored(df, "unsorted-report"))
     return df
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions; a UTC
@@ -56,3 +56,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared folder, unique to this call."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared folder and read it back.
+
+    The copy cuts the lineage and survives the loss of an executor. Unlike a
+    cached table, it also fixes the rows of steps that would otherwise run twice.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

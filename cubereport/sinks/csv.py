@@ -9,7 +9,7 @@ file in place, and the user's output folder is never overwritten as a whole.
 Assembling one report file is a sequential byte copy through the Spark driver
 with a constant-size buffer; for very large outputs ``single_file=False`` keeps
 the folder of part files instead. Per-scenario files are written whole by
-Spark tasks and only renamed.
+Spark tasks and only renamed, but for very large scenarios.
 """
 
 from __future__ import annotations
@@ -162,10 +162,10 @@ def write_per_scenario(report: DataFrame, prefix: str, scenarios: Sequence[str])
     """One CSV file per scenario label, keeping the Scenario column.
 
     ``scenarios`` lists every label to write; a label without report rows gets
-    a header-only file. Each label's header line and rows are routed, by a hash
-    of the label, to one task, header first, so Spark writes every file whole
-    and in parallel; the finished files are then renamed into place, a metadata
-    operation per file with no copying through the driver.
+    a header-only file. Rows are gathered by label, header first, so that Spark
+    writes most files whole and only renames them. Adaptive execution deals a label
+    with very many rows to several tasks; their files are joined behind the one that
+    has the header, by the file system itself where it can.
     """
     spark = report.sparkSession
     labels_ = list(dict.fromkeys(scenarios))
@@ -183,15 +183,15 @@ def write_per_scenario(report: DataFrame, prefix: str, scenarios: Sequence[str])
         "Scenario", F.lit(header).alias("line"), F.lit(0).alias("order"))
     rows = scenario_lines(report).select("Scenario", "line", F.lit(1).alias("order"))
     keyed = heads.unionByName(rows).withColumn("key", F.sha2(F.col("Scenario"), 256))
-    tasks = min(len(labels_), int(spark.conf.get("spark.sql.shuffle.partitions")))
     try:
-        (keyed.repartition(tasks, "key").sortWithinPartitions("key", "order")
+        (keyed.hint("rebalance", "key").sortWithinPartitions("key", "order")
          .select("key", "line").write.partitionBy("key").text(staging))
         for label in labels_:
             key = hashlib.sha256(label.encode("utf-8")).hexdigest()
             parts = fs.list_files(posixpath.join(staging, f"key={key}"))
             target = scenario_file_name(prefix, label)
-            if len(parts) == 1:
+            parts.sort(key=lambda part: len(parts) > 1 and not fs.starts_with(part, header + "\n"))
+            if len(parts) == 1 or fs.append_all(parts[0], parts[1:]):
                 fs.replace(parts[0], target)
             else:
                 _assemble(spark, fs, target, "", parts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +52,26 @@ class FileSystem:
         finally:
             out.close()
 
+    def starts_with(self, p: str, text: str) -> bool:
+        """Whether a file begins with ``text``."""
+        start = text.encode("utf-8")
+        src = self._fs.open(self.path(p))
+        try:
+            return bytes(src.readNBytes(len(start))) == start
+        finally:
+            src.close()
+
+    def append_all(self, first: str, rest: list[str]) -> bool:
+        """Append files to the first one without copying them, where the file system can do so (HDFS)."""
+        sources = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(rest))
+        for k, part in enumerate(rest):
+            sources[k] = self.path(part)
+        try:
+            self._fs.concat(self.path(first), sources)
+        except UnsupportedOperationException:
+            return False
+        return True
+
     def replace(self, src: str, dst: str) -> None:
         """Rename ``src`` onto ``dst``, replacing an existing file in one step."""
         fs_pkg = self._jvm.org.apache.hadoop.fs

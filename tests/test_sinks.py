@@ -127,3 +127,26 @@ def test_legacy_preset_writes_file_per_label(spark, small_dir, scratch):
     for label, path in zip(result.scenarios, result.files):
         assert path == f"{prefix}{label}_for_accelerator.csv"
         assert csv.read_scenario_file(spark, path).count() == manifest[label]
+
+
+def test_a_scenario_with_most_rows_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    rows = spark.range(60_000).selectExpr(
+        "'M' as Model", "if(id % 50 = 0, concat('S-', id % 3), 'S-9') as Scenario", "sha2(string(id), 256) as Region", "'WHT' as Item",
+        "'Prod' as Variable", "2030 as Year", "'1000 t' as Unit", "double(id) as Value")
+    listed, parts = csv.FileSystem.list_files, []
+    monkeypatch.setattr(csv.FileSystem, "list_files", lambda self, folder: parts.append(listed(self, folder)) or parts[-1])
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    for k, v in sizes.items():
+        spark.conf.set(k, v)
+    try:
+        written = csv.write_per_scenario(rows.repartition(6), scratch + "/", ["S-0", "S-1", "S-2", "S-9"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(parts[-1]) > 1
+    for path in written:
+        with open(path, encoding="utf-8") as lines:
+            assert [n for n, line in enumerate(lines) if line.startswith('"Model"')] == [0]
+    back = csv.read_scenario_file(spark, written)
+    assert back.exceptAll(rows).count() == 0 and back.count() == 60_000

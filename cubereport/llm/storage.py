@@ -1,18 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from cubereport.session import stored
 
-from pyspark.sql import DataFrame
-
-from cubereport.session import fresh_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
-
-    The copy cuts the lineage and survives the loss of an executor. Unlike a
-    cached table, it also fixes the rows of steps that would otherwise run twice.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

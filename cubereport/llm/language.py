@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from cubereport.llm.sampling import hashed_sample
 from cubereport.llm.text_model import pieces_of
 
-# Documents to learn from, and the characters of the passage taken from each.
+# Documents to learn from, whole, and the characters of all their texts together.
 SAMPLE_ROWS = 3_000
-SAMPLE_CHARS = 1_200
+SAMPLE_CHARS = 8_000_000
 # Words in a chain; a longer text is labelled chain by chain.
 CHAIN_WORDS = 64
 BUCKETS = 1 << 16
@@ -130,18 +130,31 @@ def mixed_chains(passages: list[np.ndarray], labels: np.ndarray, chains: int, rn
     return np.concatenate(features), np.concatenate(truth)
 
 
+def whole_texts(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> pd.DataFrame:
+    """At most ``rows`` documents (lang, text) with some ``chars`` characters in all, chosen by a hash of their ids.
+
+    Each language has an equal part of the characters. Where texts are long, fewer of
+    them fit in, but at least the shortest of the sampled ones.
+    """
+    labelled = docs.where("lang is not null and text is not null")
+    sizes = hashed_sample(labelled.select("doc_id", "lang", F.length("text").alias("size")), "doc_id", rows, by="lang").toPandas()
+    share = chars / max(1, sizes["lang"].nunique())
+    by_lang = sizes.groupby("lang")["size"]
+    kept = sizes[(by_lang.cumsum() <= share) | (sizes["size"] == by_lang.transform("min")) & ~sizes.duplicated(["lang", "size"])]
+    chosen = docs.sparkSession.createDataFrame(kept[["doc_id"]].dropna().astype("int64"), "doc_id bigint")
+    return labelled.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "lang", "text").toPandas().sort_values(["doc_id", "lang", "text"])
+
+
 def fit_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, steps: int = 120, seed: int = 7) -> ChainModel:
     """Learn from documents (doc_id, text, lang); those with a null lang or text do not count.
 
-    A passage from a hashed place of at most ``rows`` documents is enough to learn the
-    weights of features and transitions, by gradient ascent on the likelihood of
-    mixed chains. Rare languages have a minimum of documents among them. Without any document the model knows no language.
+    The whole texts of a bounded sample are enough to learn the weights of features
+    and transitions, by gradient ascent on the likelihood of mixed chains. Rare
+    languages have a minimum of documents among them. Documents of equal hash are
+    taken in the order of their ids. Without any document the model knows no language.
     """
-    begin = F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int")
-    passages = docs.where("lang is not null").select(
-        "doc_id", "lang", F.lower(F.substring("text", begin, F.lit(SAMPLE_CHARS))).alias("passage"))
-    sample = hashed_sample(passages, "doc_id", rows, by="lang").dropna().toPandas()
-    found = [(lang, word_features(p.encode())) for lang, p in zip(sample["lang"], sample["passage"])]
+    sample = whole_texts(docs, rows)
+    found = [(lang, word_features(text.lower().encode("utf-8", "replace"))) for lang, text in zip(sample["lang"], sample["text"])]
     found = [(lang, f) for lang, f in found if len(f)]
     languages = sorted({lang for lang, _ in found})
     model = ChainModel(languages, np.zeros((BUCKETS, len(languages))), np.zeros((len(languages),) * 2))
@@ -169,7 +182,9 @@ def identify_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     The prediction is the language with the largest mean probability over all words,
     and that mean is the score. ``switched`` is the share left to other languages.
-    Null texts and those without a letter are ``und`` with score 0.
+    Null texts and those without a letter are ``und`` with score 0. Of languages that
+    are equally likely, the first in the order of their names is taken. Columns named
+    lang_pred, score and switched are replaced.
     """
     @F.pandas_udf("lang_pred string, score double, switched double")
     def predicted(text: pd.Series) -> pd.DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -13,6 +14,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -24,6 +26,8 @@ EVEN_COST_TOKENS = 4096
 CACHED_WORDS = 600_000
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space too long for the faster tokenizer's search; such a text goes to the other one.
+LONG_SPACE = re.compile(r"\s{20000}")
 # Marks that the vocabulary encodes as one id wherever they stand in a text.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PACKED = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -37,9 +41,9 @@ class _IrregularSpace(Exception):
 class WordTokens(dict):
     """Token ids (32 bits each) of words after a single space, kept for the next time."""
 
-    def __init__(self, encoding: tiktoken.Encoding) -> None:
+    def __init__(self, encoding: tiktoken.Encoding, vocabulary: str) -> None:
         super().__init__()
-        self.encoding = encoding
+        self.encoding, self.vocabulary = encoding, vocabulary
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -50,6 +54,9 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if LONG_SPACE.search(text):
+            other = Tokenizer.from_file(os.path.splitext(self.vocabulary)[0] + ".json")
+            return array("I", other.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def text(self, text: str | None) -> np.ndarray:
@@ -70,11 +77,14 @@ class WordTokens(dict):
 
 @lru_cache(maxsize=1)
 def word_tokens(vocabulary: str) -> WordTokens:
-    """A tokenizer from a file with a base64 token and its id in each line."""
+    """A tokenizer from a file with a base64 token and its id in each line.
+
+    The same vocabulary lies beside it in a file for the ``tokenizers`` library.
+    """
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     name = os.path.basename(vocabulary)
-    return WordTokens(tiktoken.Encoding(name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS))
+    return WordTokens(tiktoken.Encoding(name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS), vocabulary)
 
 
 def sequence_cost(tokens: np.ndarray | int) -> np.ndarray | float:

@@ -355,3 +355,22 @@ def test_languages_of_mixed_text(spark):
     assert abs(found[2].switched - 0.25) < 0.05 and found[0].score > 0.9 and found[3].score == 0
     none = language.fit_languages(spark.createDataFrame([], "doc_id bigint, text string, lang string"))
     assert language.identify_languages(table(spark, texts), none).where("lang_pred <> 'und'").count() == 0
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    """Only the ends of these made-up texts tell their languages apart."""
+    rows = [(k, "same words here " * 400 + ("xilu zoka " if k % 2 else "bepp wadd ") * 60, "ab"[k % 2]) for k in range(40)]
+    docs = spark.createDataFrame([*rows, (90, "same " * 100_000 + "xilu", "b"), (91, None, "a")], "doc_id bigint, text string, lang string")
+    sample = language.whole_texts(docs, chars=300_000)
+    assert set(sample["lang"]) == {"a", "b"} and sample["text"].map(len).sum() <= 300_000
+    assert all(sample["text"].iloc[i] in {r[1] for r in rows} for i in range(len(sample)))
+    model = language.fit_languages(docs, steps=60)
+    asked = spark.createDataFrame([(1, "xilu zoka"), (2, "bepp wadd bepp")], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(asked, model).collect()} == {1: "b", 2: "a"}
+
+
+def test_very_long_white_space_has_the_same_ids():
+    words = packing.word_tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_200_000 + "b", "\t \n" * 200_000 + ".", "\n" * 19_999 + "x"):
+        assert words.text(text).tolist() == exact.encode(text, add_special_tokens=False).ids

@@ -374,3 +374,20 @@ def test_very_long_white_space_has_the_same_ids():
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for text in ("a" + " " * 1_200_000 + "b", "\t \n" * 200_000 + ".", "\n" * 19_999 + "x"):
         assert words.text(text).tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
+def test_few_ratings_and_many_unrated_documents_beat_the_ratings_alone(spark):
+    """Made-up words stand for abuse. Toxic texts hold a few of them, so that rated texts show what others mean."""
+    rng = random.Random(16)
+    abuse = [f"vile{a}{b}" for a in "abcdef" for b in "uvwxyz"]
+    toxic = {k: k % 5 == 0 for k in range(4000)}
+    texts = {k: prose(rng, 30) + " " + " ".join(rng.choices(abuse, k=6) if bad else rng.choices(abuse, k=rng.random() < 0.05)) for k, bad in toxic.items()}
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(k, int(toxic[k])) for k in range(0, 4000, 19)], "doc_id bigint, toxic int")
+    unseen = {k for k in toxic if k % 19}
+
+    def right(model):
+        return sum(r.predicted == toxic[r.doc_id] for r in toxicity.score_toxicity(docs, model).collect() if r.doc_id in unseen)
+
+    alone = docs.join(labels, "doc_id", "left_semi")
+    assert right(toxicity.fit_toxicity(docs, labels)) > right(toxicity.fit_toxicity(alone, labels))

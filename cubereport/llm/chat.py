@@ -21,7 +21,9 @@ class Layout:
     ``turns`` names, for each turn, its role and the fields that make up its text.
     Alternatively ``items`` names a list with a turn in each element (or "" if the
     row itself is one turn), ``role`` and ``text`` the fields in it, and ``roles``
-    the roles with other names. Fields in ``optional`` may be null.
+    the roles with other names. A ``text`` in parts is named like content[].text. A
+    list without ``role`` and ``text`` holds texts, of the user and the assistant by
+    turns. Fields in ``optional`` may be null.
     """
 
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
@@ -34,6 +36,8 @@ class Layout:
     def paths(self) -> list[str]:
         if self.items is None:
             return [name for _, names in self.turns for name in names]
+        if not self.text:
+            return [f"{self.items}[]"]
         return [f"{self.items}[].{name}" if self.items else name for name in (self.role, self.text)]
 
     def column(self) -> Column:
@@ -42,11 +46,19 @@ class Layout:
             return F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws("\n\n", *names).alias("text"))
                              for role, names in self.turns]).cast(TURN)
 
+        if not self.text:
+            return F.transform(self.items, lambda text, k: F.struct(
+                F.when(k % 2 == 0, "user").otherwise("assistant").alias("role"), F.coalesce(text, F.lit("")).alias("text"))).cast(TURN)
+
+        def said(get) -> Column:
+            name, *parts = self.text.split("[].")
+            return F.array_join(F.transform(get(name), lambda part: part[parts[0]]), "") if parts else get(name)
+
         def turn(get) -> Column:
             role = F.coalesce(get(self.role), F.lit(""))
             for theirs, ours in self.roles.items():
                 role = F.when(role == theirs, ours).otherwise(role)
-            return F.struct(role.alias("role"), F.coalesce(get(self.text), F.lit("")).alias("text"))
+            return F.struct(role.alias("role"), F.coalesce(said(get), F.lit("")).alias("text"))
 
         return (F.transform(self.items, lambda item: turn(lambda name: item[name])) if self.items else F.array(turn(F.col))).cast(TURN)
 
@@ -54,10 +66,14 @@ class Layout:
 # Where a row fits several layouts, the first one reads it.
 LAYOUTS = (
     Layout(items="messages", role="role", text="content"),
+    Layout(items="messages", role="role", text="content[].text"),
+    Layout(items="dialog", role="role", text="content"),
+    Layout(items="dialog"),
     Layout(items="conversations", role="from", text="value", roles={"human": "user", "gpt": "assistant"}),
     Layout(turns=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout(turns=(("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout(turns=(("user", ("instruction", "input")), ("assistant", ("output",))), optional=("input",)),
+    Layout(turns=(("user", ("instruction", "context")), ("assistant", ("response",))), optional=("context",)),
     Layout(turns=(("system", ("system",)), ("user", ("question",)), ("assistant", ("answer",))), optional=("system",)),
     Layout(items="", role="role", text="text", optional=("role", "text")),
 )
@@ -77,13 +93,13 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def canonical_turns(chats: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """The turns of each row, read by the first layout whose own fields are filled in it.
+def turns_by_layout(chats: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """The turns of each row, read by the first layout whose own fields are filled in it; null if none is.
 
     Each layout looks at the fingerprint of its own fields only, so rows of different
     layouts can share a table, and other columns do not matter. An empty list is
     no filled field. A text in the field ``system`` beside a whole chat opens it,
-    unless the chat has a system turn. Rows that fit no layout have no turns.
+    unless the chat has a system turn.
     """
     known = {path for layout in layouts for path in layout.paths()}
     here = known & set(field_paths(chats.schema))
@@ -111,7 +127,13 @@ def canonical_turns(chats: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) ->
                 apart = F.col("system").isNotNull() & ~F.exists(said, lambda t: t["role"] == "system")
                 said = F.when(apart, F.concat(opening, said)).otherwise(said)
             turns = F.when(fits, said).otherwise(turns)
-    return F.coalesce(turns, F.array().cast(TURN))
+    return turns
+
+
+def rows_without_layout(chats: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """The rows that no layout can read, counted by the names of the columns filled in them."""
+    filled = F.concat_ws(", ", *[F.when(F.col(f"`{c}`").isNotNull(), F.lit(c)) for c in chats.columns])
+    return chats.where(turns_by_layout(chats, layouts).isNull()).groupBy(filled.alias("filled")).agg(F.count("*").alias("rows"))
 
 
 def escape(text: Column) -> Column:
@@ -129,12 +151,13 @@ def format_chats(*sources: DataFrame) -> DataFrame:
     Rows of one conv_id, also from different sources, form one chat in the order of
     ``turn`` (null first; ties by role and text). Null roles and texts are empty.
     Returns conv_id and segments: pieces of the text in order, each with ``loss``,
-    true only for the assistant's words. Chats without any turn have no segment.
+    true only for the assistant's words. Chats without any turn have no segment, nor
+    have rows that fit no layout; ``rows_without_layout`` counts those.
     """
     rows = None
     for chats in sources:
         turn = F.col("turn").cast("bigint") if "turn" in chats.columns else F.lit(None).cast("bigint")
-        part = (chats.select("conv_id", turn.alias("turn"), F.posexplode_outer(canonical_turns(chats)).alias("place", "said"))
+        part = (chats.select("conv_id", turn.alias("turn"), F.posexplode_outer(turns_by_layout(chats)).alias("place", "said"))
                 .select("conv_id", F.struct("turn", "place", "said").alias("row")))
         rows = part if rows is None else rows.union(part)
     ordered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))

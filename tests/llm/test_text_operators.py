@@ -391,3 +391,22 @@ def test_few_ratings_and_many_unrated_documents_beat_the_ratings_alone(spark):
 
     alone = docs.join(labels, "doc_id", "left_semi")
     assert right(toxicity.fit_toxicity(docs, labels)) > right(toxicity.fit_toxicity(alone, labels))
+
+
+def test_more_chat_layouts_and_rows_that_fit_none(spark):
+    # Made-up turns.
+    said = [("user", "hi"), ("assistant", "yes")]
+    parts = "array<struct<role:string,content:array<struct<type:string,text:string>>>>"
+    sources = [
+        ([(1, "hi", "yes")], "conv_id int, instruction string, response string"),
+        ([(2, "hi", None, "yes"), (3, "hi", "so", "yes")], "conv_id int, instruction string, context string, response string"),
+        ([(4, said)], "conv_id int, dialog array<struct<role:string,content:string>>"),
+        ([(5, ["hi", "yes"])], "conv_id int, dialog array<string>"),
+        ([(6, [("user", [("text", "h"), ("image", None), ("text", "i")]), ("assistant", [("text", "yes")])])], f"conv_id int, messages {parts}"),
+    ]
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in sources]
+    got = {r.conv_id: [tuple(t) for t in r.turns] for r in chat.read_chats(chat.format_chats(*frames)).collect()}
+    assert got == {1: said, 2: said, 3: [("user", "hi\n\nso"), said[1]], 4: said, 5: said, 6: said}
+    odd = spark.createDataFrame([(7, "hi", None), (8, "hi", None), (9, "hi", "yes")], "conv_id int, prompt string, response string")
+    assert [tuple(r) for r in chat.rows_without_layout(odd).collect()] == [("conv_id, prompt", 2)]
+    assert sum(r.rows for f in frames for r in chat.rows_without_layout(f).collect()) == 0

@@ -21,6 +21,8 @@ UNSPACED = (r"[\u0E00-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopo
             r"\p{IsMyanmar}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsJavanese}\p{IsBalinese}]]")
 PASSAGE_WORDS = 13
 LEAST_SHARE = 0.8
+# Fewer words than this also occur by chance: they are reported, but cost no document unless they are all of it.
+LEAST_REMOVED_WORDS = 5
 # Seeds of one broadcast table, three numbers each: some 50 MB. A larger benchmark is searched in slices.
 SEEDS_PER_SLICE = 1_000_000
 
@@ -73,8 +75,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
     one by one. They overlap if at least ``least_share`` of ``passage_words`` words
     (of the whole item, if it is shorter) agree in their places, whatever stands
     in the others. Returns one row for each document and item that overlap:
-    doc_id, item_id, first_word (of the overlap in the document, counted from 0)
-    and share (the largest found). An item of one word overlaps wherever that word
+    doc_id, item_id, first_word (of the overlap in the document, counted from 0),
+    share (the largest found), words (compared at once) and whole (whether the
+    document has no more words). An item of one word overlaps wherever that word
     stands. Null and empty texts match nothing; repeated rows count once.
     """
     items = (benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
@@ -88,7 +91,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
         part = items.where(F.pmod("item_key", F.lit(slices)) == k)
         known = _item_seeds(part, short_masks).select("item_key", F.col("at").alias("item_at"), "seed")
         found = _seeds(texts, [*MASKS, *short_masks]).join(F.broadcast(known), "seed").select(
-            "doc_id", "item_key", "item_at", "span", (F.col("at") - F.col("item_at")).alias("shift"), near_from.alias("near_from"),
+            "doc_id", "item_key", "item_at", "span", F.size("words").alias("doc_words"), (F.col("at") - F.col("item_at")).alias("shift"), near_from.alias("near_from"),
             F.slice("words", near_from + 1, F.lit(2 * passage_words)).alias("near"))
         hits = found if hits is None else hits.union(found)
 
@@ -99,19 +102,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
     equal = F.transform(F.sequence(first, last + length - 1), lambda i: F.when(
         F.get("near", F.col("shift") + i - F.col("near_from")) == F.get("item_words", i), 1).otherwise(0))
     windows = (hits.join(items.select("item_key", "item_id", F.col("words").alias("item_words")), "item_key")
-               .select("doc_id", "item_id", "shift", length.alias("length"), first.alias("first"), equal.alias("equal"),
+               .select("doc_id", "item_id", "doc_words", "shift", length.alias("length"), first.alias("first"), equal.alias("equal"),
                        F.explode(F.sequence(first, last)).alias("begin")))
     agreed = F.aggregate(F.slice("equal", F.col("begin") - F.col("first") + 1, F.col("length")), F.lit(0), lambda n, one: n + one)
-    return (windows.select("doc_id", "item_id", (F.col("shift") + F.col("begin")).alias("first_word"), (agreed / F.col("length")).alias("share"))
+    return (windows.select("doc_id", "item_id", (F.col("shift") + F.col("begin")).alias("first_word"), (agreed / F.col("length")).alias("share"),
+                           F.col("length").alias("words"), (F.col("doc_words") <= F.col("length")).alias("whole"))
             .where(F.col("share") >= least_share)
-            .groupBy("doc_id", "item_id").agg(F.greatest(F.lit(0), F.min("first_word")).alias("first_word"), F.max("share").alias("share")))
+            .groupBy("doc_id", "item_id").agg(F.greatest(F.lit(0), F.min("first_word")).alias("first_word"), F.max("share").alias("share"),
+                                              F.max("words").alias("words"), F.bool_or("whole").alias("whole")))
 
 
-def remove_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
+def remove_contaminated(docs: DataFrame, overlaps: DataFrame, least_words: int = LEAST_REMOVED_WORDS) -> DataFrame:
     """The documents without any benchmark passage; those without an id stay.
 
+    An overlap of fewer than ``least_words`` words removes a document only if that has no others.
+
     Rows that share an id count as one document. The ids that go are stored first:
     while their table is small, Spark broadcasts it and the texts need no shuffle.
     """
-    leaked = stored(overlaps.select("doc_id").distinct(), "leaked-ids")
+    leaked = stored(overlaps.where((F.col("words") >= least_words) | F.col("whole")).select("doc_id").distinct(), "leaked-ids")
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

@@ -410,3 +410,11 @@ def test_more_chat_layouts_and_rows_that_fit_none(spark):
     odd = spark.createDataFrame([(7, "hi", None), (8, "hi", None), (9, "hi", "yes")], "conv_id int, prompt string, response string")
     assert [tuple(r) for r in chat.rows_without_layout(odd).collect()] == [("conv_id, prompt", 2)]
     assert sum(r.rows for f in frames for r in chat.rows_without_layout(f).collect()) == 0
+
+
+def test_short_items_remove_only_documents_without_other_words(spark):
+    docs = table(spark, {1: "some words and paris too", 2: "Paris", 3: "in paris it is one two three four five or so", 4: "two three"})
+    items = spark.createDataFrame([(1, "Paris"), (2, "one two three four five")], "item_id bigint, text string")
+    found = decontaminate.benchmark_overlaps(docs, items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (3, 2)}
+    assert {r.doc_id for r in decontaminate.remove_contaminated(docs, found).collect()} == {1, 4}

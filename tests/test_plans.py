@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cubereport.operators import deliveries
-from cubereport.plans import jobs
+from cubereport.plans import jobs, reports
 
 
 def plan_text(df) -> str:
@@ -37,11 +37,16 @@ def test_standard_report_is_two_scans_one_shuffle(spark, small_dir):
     assert all("ALLRUN" not in cols for cols in scanned_columns(text))
 
 
-def test_comprehensive_report_adds_only_the_sort(spark, small_dir):
+def test_comprehensive_report_adds_only_the_sort(spark, small_dir, monkeypatch):
+    """The rules are applied once, to be stored; the sort, which reads its input twice, reads what was stored."""
+    store, unsorted = reports.stored, []
+    monkeypatch.setattr(reports, "stored", lambda df, name: unsorted.append(plan_text(df)) or store(df, name))
     text = plan_text(jobs.report_comprehensive(spark, small_dir))
-    assert text.count("FileScan parquet") == 2
-    assert shuffles(text) == 2
-    assert "rangepartitioning" in text
+    assert text.count("FileScan parquet") == 1 and "VAR_ID" not in text
+    assert shuffles(text) == 1 and "rangepartitioning" in text
+    (before,) = unsorted
+    assert before.count("FileScan parquet") == 2
+    assert shuffles(before) == 1 and "rangepartitioning" not in before
 
 
 def test_series_rules_need_no_shuffle(spark, small_dir):

@@ -47,11 +47,27 @@ def _short_item_masks(items: DataFrame, least_share: float) -> list[str]:
     return masks
 
 
-def _seeds(words: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """A row for each mask and each position where it fits: ``at``, ``span`` and ``seed``, beside the columns of ``words``."""
+def _repeats(reach: int) -> Column:
+    """Whether the words around ``at``, ``reach`` each way, also stand around a place shortly before.
+
+    That place is the first of those where the word at ``at`` occurs among the ``reach`` words before it.
+    """
+    at = F.col("at")
+    place = at - reach + F.array_position(F.slice("words", at - reach + 1, F.lit(reach)), F.get("words", at)).cast("int") - 1
+    same = F.slice("words", place - reach + 1, F.lit(2 * reach)) == F.slice("words", at - reach + 1, F.lit(2 * reach))
+    return F.when(at > 2 * reach, same).otherwise(False)
+
+
+def _seeds(words: DataFrame, masks: Sequence[str], reach: int) -> DataFrame:
+    """A row for each mask and each position where it fits: ``at``, ``span`` and ``seed``, beside the columns of ``words``.
+
+    Places whose surroundings are those of an earlier one are left out: they overlap
+    with the same words. A word or line repeated all over a text thus costs no more
+    than a few of its copies.
+    """
     last = F.size("words") - min(map(len, masks))
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    placed = words.select("*", F.explode(starts).alias("at"))
+    placed = words.select("*", F.explode(starts).alias("at")).where(~_repeats(reach))
     seeds = F.array(*[
         F.struct(F.lit(len(mask)).alias("span"),
                  F.when(F.size("words") - F.col("at") >= len(mask),
@@ -61,10 +77,10 @@ def _seeds(words: DataFrame, masks: Sequence[str]) -> DataFrame:
     return placed.select("*", F.inline(seeds)).where("seed is not null")
 
 
-def _item_seeds(items: DataFrame, short_masks: Sequence[str]) -> DataFrame:
+def _item_seeds(items: DataFrame, short_masks: Sequence[str], reach: int) -> DataFrame:
     """The seeds of benchmark items; each of ``short_masks`` is for items of its own length only."""
-    seeds = _seeds(items, MASKS)
-    return seeds.union(_seeds(items, short_masks).where(F.col("span") == F.size("words"))) if short_masks else seeds
+    seeds = _seeds(items, MASKS, reach)
+    return seeds.union(_seeds(items, short_masks, reach).where(F.col("span") == F.size("words"))) if short_masks else seeds
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int = PASSAGE_WORDS,
@@ -83,14 +99,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int
     items = (benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
              .withColumn("item_key", F.xxhash64("item_id", "words")))
     short_masks = _short_item_masks(items, least_share)
-    slices = max(1, math.ceil(_item_seeds(items, short_masks).count() / SEEDS_PER_SLICE))
+    reach = max(passage_words, *map(len, MASKS))
+    slices = max(1, math.ceil(_item_seeds(items, short_masks, reach).count() / SEEDS_PER_SLICE))
     texts = docs.select("doc_id", word_hashes("text").alias("words"))
     near_from = F.greatest(F.lit(0), F.col("at") - passage_words)
     hits = None
     for k in range(slices):
         part = items.where(F.pmod("item_key", F.lit(slices)) == k)
-        known = _item_seeds(part, short_masks).select("item_key", F.col("at").alias("item_at"), "seed")
-        found = _seeds(texts, [*MASKS, *short_masks]).join(F.broadcast(known), "seed").select(
+        known = _item_seeds(part, short_masks, reach).select("item_key", F.col("at").alias("item_at"), "seed")
+        found = _seeds(texts, [*MASKS, *short_masks], reach).join(F.broadcast(known), "seed").select(
             "doc_id", "item_key", "item_at", "span", F.size("words").alias("doc_words"), (F.col("at") - F.col("item_at")).alias("shift"), near_from.alias("near_from"),
             F.slice("words", near_from + 1, F.lit(2 * passage_words)).alias("near"))
         hits = found if hits is None else hits.union(found)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -146,6 +147,40 @@ def test_quotes_from_long_items_are_found_whichever_words_are_replaced(spark):
     assert found == {k: pytest.approx(1 - len(gone) / 13) for k, gone in enumerate(patterns)}
 
 
+def overlap_by_hand(text: list, item: list) -> tuple | None:
+    """First word and share of the overlaps of two texts, from every window of every alignment that holds a seed."""
+    length = min(13, len(item))
+    found = []
+    for shift in range(-len(item), len(text)):
+        equal = [0 <= shift + i < len(text) and text[shift + i] == w for i, w in enumerate(item)]
+        for begin in range(len(item) - length + 1):
+            share = sum(equal[begin:begin + length]) / length
+            seeds = any(all(equal[at + i] for i, bit in enumerate(mask) if bit == "1") and 0 <= shift + at <= len(text) - len(mask)
+                        for mask in decontaminate.MASKS for at in range(begin, begin + length - len(mask) + 1))
+            if share >= 0.8 and seeds:
+                found.append((max(0, shift + begin), share))
+    return (min(f for f, _ in found), max(s for _, s in found)) if found else None
+
+
+def test_repeated_words_overlap_as_by_brute_force(spark):
+    rng = random.Random(15)
+    repeated = [["ha"] * 90, ["ha", "ho"] * 40, ["x"] + ["ha"] * 50 + ["y"] + ["ha"] * 9, (["ha"] * 11 + ["ho"]) * 6, WORDS[:17] * 5,
+                ["ha"] * 12, [rng.choice(("ha", "ho")) for _ in range(80)], WORDS[:6] + ["ha"] * 40 + WORDS[:14]]
+    items = [["ha"] * 30, ["ho", "ha"] * 10, ["ha"] * 8 + ["z"] + ["ha"] * 8, WORDS[:15], ["ha"] * 9 + WORDS[:9]]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id bigint, text string")
+    found = decontaminate.benchmark_overlaps(table(spark, {k: " ".join(w) for k, w in enumerate(repeated)}), benchmark).collect()
+    want = {(d, i): overlap_by_hand(text, item) for d, text in enumerate(repeated) for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): (r.first_word, pytest.approx(r.share)) for r in found} == {k: v for k, v in want.items() if v}
+
+
+def test_long_runs_of_equal_words_take_seconds(spark):
+    benchmark = spark.createDataFrame([(1, "ha " * 30), (2, "ha ho " * 2000)], "item_id bigint, text string")
+    texts = table(spark, {1: "ha " * 100_000, 2: "ho ha " * 50_000})
+    began = time.monotonic()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in decontaminate.benchmark_overlaps(texts, benchmark).collect()} == {(1, 1, 0), (2, 2, 0)}
+    assert time.monotonic() - began < 60
+
+
 def test_packing_keeps_every_id_once(spark):
     rng = random.Random(5)
     texts = {k: prose(rng, rng.choice((1, 40, 400, 3000))) for k in range(60)}

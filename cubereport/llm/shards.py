@@ -21,14 +21,14 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     The first pass scatters the rows into buckets by a seeded hash of id and text; the
     second one shuffles each bucket in memory (Fisher-Yates). The buckets, one after
     the other, form the order that is cut into shards, whose row counts differ by
-    one at most. ``slot`` numbers the rows of a shard from 0. Rows that repeat an id,
+    one at most. Every bucket has a task of its own, so tasks stay alike at any size. ``slot`` numbers the rows of a shard from 0. Rows that repeat an id,
     or have none, spread over the buckets by their texts. The same rows and seed give the same shards on any cluster. An empty
     table writes no shard. Columns named shard and slot are replaced.
     """
     docs = docs.drop("shard", "slot")
     volume, total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES), F.count("*")).first()
     buckets = max(1, math.ceil((volume or 0) / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int")
     sizes = docs.groupBy(bucket.alias("_bucket")).count()
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
@@ -46,5 +46,5 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
 
     schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
     scattered = docs.withColumns({"_bucket": bucket, "_content": F.xxhash64("text")}).join(F.broadcast(starts), "_bucket")
-    (scattered.groupBy("_bucket").applyInArrow(shuffle, schema)
+    (scattered.repartitionById(buckets, "_bucket").groupBy("_bucket").applyInArrow(shuffle, schema)
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))

@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubereport.llm.sampling import hashed_sample
+from cubereport.llm.storage import stored
 from cubereport.llm.text_model import OrdinalModel, fit_ordinal, text_codes, with_grade_shares
 
-# Rated documents to learn from: enough for a few thousand frequent words, and
-# small enough (some 50 MB of codes) to fit the model in one place.
+# Rated documents to learn from: enough for a few thousand frequent words.
 SAMPLE_ROWS = 8_000
+# Codes of all of them, 80 MB, which fit in one place with the model.
+SAMPLE_CODES = 10_000_000
 
 
 def rated_sample(docs: DataFrame, ratings: DataFrame, column: str, rows: int = SAMPLE_ROWS,
-                 features: Callable[[str | None], np.ndarray] = text_codes) -> pd.DataFrame:
+                 features: Callable[[str | None], np.ndarray] = text_codes, most_codes: int = SAMPLE_CODES) -> pd.DataFrame:
     """At most ``rows`` rated documents, chosen by a hash of their id, as hashed codes.
 
     Rare ratings are drawn more densely; ``weight`` says how many ratings a row stands for.
+    Texts count whole: where they are so long that they have over ``most_codes`` codes
+    together, fewer of them are drawn, but one at least.
     """
     chosen = hashed_sample(ratings.select("doc_id", F.col(column).alias("rating")).dropna(), "doc_id", rows, by="rating")
 
@@ -29,8 +33,16 @@ def rated_sample(docs: DataFrame, ratings: DataFrame, column: str, rows: int = S
     def codes(text: pd.Series) -> pd.Series:
         return pd.Series([features(t).view(np.int64) for t in text], dtype=object)
 
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", codes("text").alias("codes"), "rating", "weight"))
+    found = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .select("doc_id", codes("text").alias("codes"), "rating", "weight"), "rated-sample")
+    drawn, volume = found.agg(F.count("*"), F.sum(F.size("codes"))).first()
+    while drawn > 1 and volume > most_codes:
+        fewer = max(1, int(0.9 * drawn * most_codes / volume))
+        # Hashed anew: the ids at hand are those with small hashes.
+        again = found.select("doc_id", "codes", "rating", F.col("weight").alias("stood_for"), F.xxhash64(F.hash("doc_id"), F.lit(fewer)).alias("place"))
+        found = stored(hashed_sample(again, "place", fewer, by="rating")
+                       .select("doc_id", "codes", "rating", (F.col("weight") * F.col("stood_for")).alias("weight")), "rated-sample")
+        drawn, volume = found.agg(F.count("*"), F.sum(F.size("codes"))).first()
     rows = found.toArrow().combine_chunks()
     lists = rows["codes"].combine_chunks()
     ends = lists.offsets.to_numpy()

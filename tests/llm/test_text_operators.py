@@ -226,6 +226,21 @@ def test_shards_hold_every_row_and_are_reproducible(spark, scratch):
     assert abs(np.corrcoef(list(places[0]), [s for s, _ in places[0].values()])[0, 1]) < 0.25
 
 
+def test_samples_of_long_texts_are_smaller_and_keep_rare_ratings(spark):
+    rng = random.Random(16)
+    docs = table(spark, {k: " ".join(f"w{rng.getrandbits(40)}" for _ in range(200)) for k in range(400)})
+    ratings = docs.select("doc_id", F.when(F.col("doc_id") % 40 == 0, 1).otherwise(0).alias("grade"))
+    whole = quality.rated_sample(docs, ratings, "grade")
+    assert len(whole) == 400 and set(whole["weight"]) == {1.0}
+    size = sum(map(len, whole["codes"]))
+    small = quality.rated_sample(docs, ratings, "grade", most_codes=size // 4)
+    assert 60 <= len(small) <= 100 and sum(map(len, small["codes"])) <= size // 4
+    assert set(small["rating"]) == {0, 1} and small["weight"].sum() == pytest.approx(400, rel=0.1)
+    codes = dict(zip(whole["doc_id"], whole["codes"]))
+    assert all((codes[d] == c).all() for d, c in zip(small["doc_id"], small["codes"]))
+    assert len(quality.rated_sample(docs, ratings, "grade", most_codes=1)) == 1
+
+
 def test_rows_without_an_id_spread_over_buckets(spark, scratch):
     docs = spark.createDataFrame([(None, f"text {k}") for k in range(90)] + [(1, None)] * 3, "doc_id bigint, text string")
     shards.write_shards(docs, f"{scratch}/a", 4, bucket_bytes=300)

@@ -53,9 +53,10 @@ def _repeats(reach: int) -> Column:
     That place is the first of those where the word at ``at`` occurs among the ``reach`` words before it.
     """
     at = F.col("at")
-    place = at - reach + F.array_position(F.slice("words", at - reach + 1, F.lit(reach)), F.get("words", at)).cast("int") - 1
+    position = F.array_position(F.slice("words", at - reach + 1, F.lit(reach)), F.get("words", at)).cast("int")
+    place = at - reach + position - 1
     same = F.slice("words", place - reach + 1, F.lit(2 * reach)) == F.slice("words", at - reach + 1, F.lit(2 * reach))
-    return F.when(at > 2 * reach, same).otherwise(False)
+    return F.when((at > 2 * reach) & (position > 0), same).otherwise(False)
 
 
 def _seeds(words: DataFrame, masks: Sequence[str], reach: int) -> DataFrame:

@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubereport.functions import codes
+from cubereport.functions import codes, labels
 from cubereport.operators import clean, publish, report
 from cubereport.plans import reports
 from cubereport.plans.profiles import STANDARD
+from cubereport.session import stored
 
 # The standard report with every run on its own, so that totals never add runs together.
 PER_RUN = replace(STANDARD, totals_per_run=True)
@@ -78,3 +79,31 @@ def value_changes(batches: DataFrame) -> DataFrame:
     compared = publish.compare_reports(before, standing(F.col("rank") == 1))
     return compared.groupBy("Scenario", "Variable").agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in ("added", "removed", "changed", "same")])
+
+
+def scenario_lookalikes(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Pairs of scenarios with how many report values they share and how many of those agree.
+
+    ``rows`` is a report. Several runs of a scenario count by their mean; keys without a
+    finite value in every run are left out. Values agree if they differ by at most
+    ``tolerance`` times the larger one. ``similarity`` is the share of agreeing keys among
+    those that at least one of the two has; pairs that agree nowhere are left out.
+
+    Each key has one row a scenario when the scenarios meet, however many runs there are,
+    and pairs are counted within each task before they are shuffled.
+    """
+    key = ["Region", "Item", "Variable", "Year", "Unit"]
+    means = (rows.groupBy("Scenario", *key).agg(F.avg("Value").alias("mean"), F.bool_and(labels.is_finite("Value")).alias("known"))
+             .where("known").select("Scenario", F.struct(*key).alias("key"), "mean"))
+    values = stored(means, "scenario-values")
+    sizes = values.groupBy("Scenario").agg(F.count("*").alias("keys"))
+    a, b = values.alias("a"), values.alias("b")
+    larger = F.greatest(F.abs("a.mean"), F.abs("b.mean"))
+    agree = F.abs(F.col("a.mean") - F.col("b.mean")) <= tolerance * larger
+    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.Scenario") < F.col("b.Scenario")))
+             .groupBy(F.col("a.Scenario").alias("scenario_a"), F.col("b.Scenario").alias("scenario_b"))
+             .agg(F.count("*").alias("shared"), F.count_if(agree).alias("agreeing")).where("agreeing > 0"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("Scenario").alias(f"scenario_{side}"), F.col("keys").alias(f"keys_{side}")), f"scenario_{side}")
+    return pairs.select("scenario_a", "scenario_b", "shared", "agreeing",
+                        (F.col("agreeing") / (F.col("keys_a") + F.col("keys_b") - F.col("shared"))).alias("similarity"))

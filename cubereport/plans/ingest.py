@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,15 +43,8 @@ def roles(columns: list[str]) -> dict[str, str]:
     return mapping
 
 
-def validate(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Split an export into accepted typed rows and rejected raw rows with a reason.
-
-    Labels are trimmed of space, tab, CR and LF, ``World`` becomes ``WLD`` and
-    the year is read as a decimal number truncated to int. A row is rejected
-    with ``null_label`` when one of the seven labels is NULL, otherwise with
-    ``bad_year`` when its year does not read as an int. Columns in ``carry``
-    lead the accepted rows unchanged.
-    """
+def _typed(raw: DataFrame) -> dict[str, Column]:
+    """The trimmed labels, year and value of an export's rows."""
     role = roles(raw.columns)
     missing = [c for c in ("ALLRUN", *codes.CORE_COLUMNS) if c not in role]
     if missing:
@@ -60,10 +53,28 @@ def validate(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, Da
     typed["ANYREGION"] = labels.region_alias(typed["ANYREGION"])
     typed["Year"] = labels.read_year(labels.trim_ascii(F.col(role["Year"]).cast("string")))
     typed["Value"] = F.col(role["Value"]).try_cast("double")
+    return typed
+
+
+def rejection(raw: DataFrame) -> Column:
+    """Why ``validate`` rejects a row of ``raw``; NULL for accepted ones."""
+    typed = _typed(raw)
     any_null = F.lit(False)
     for c in codes.LABEL_COLUMNS:
         any_null = any_null | typed[c].isNull()
-    reason = F.when(any_null, F.lit(NULL_LABEL)).when(typed["Year"].isNull(), F.lit(BAD_YEAR))
+    return F.when(any_null, F.lit(NULL_LABEL)).when(typed["Year"].isNull(), F.lit(BAD_YEAR))
+
+
+def validate(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split an export into accepted typed rows and rejected raw rows with a reason.
+
+    Labels are trimmed of space, tab, CR and LF, ``World`` becomes ``WLD`` and
+    the year is read as a decimal number truncated to int. A row is rejected
+    with ``null_label`` when one of the seven labels is NULL, otherwise with
+    ``bad_year`` when its year does not read as an int. Columns in ``carry``
+    lead the accepted rows unchanged.
+    """
+    typed, reason = _typed(raw), rejection(raw)
     accepted = raw.filter(reason.isNull()).select(*carry, *[typed[c].alias(c) for c in ACCEPTED_COLUMNS])
     rejected = raw.filter(reason.isNotNull()).select(*raw.columns, reason.alias("reason"))
     return accepted, rejected

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubereport.functions import codes
-from cubereport.operators import audit, clean, deliveries, drift, history, near_miss, publish, report, rules
+from cubereport.operators import audit, clean, deliveries, drift, history, near_miss, publish, report, rules, template_check
 from cubereport.plans import balances, changes, ingest, reports, run
 from cubereport.plans.profiles import LEGACY, PRESETS, STANDARD
-from cubereport.session import fresh_dir, shared_dir
+from cubereport.session import fresh_dir, shared_dir, stored
 from cubereport.sinks import csv, current
 from cubereport.sources import scan
 from cubereport.streaming import deliveries as streams
+from cubereport.streaming import overdue
 
 LABELLED_EXPORT = "output_ag"
 UNLABELLED_EXPORT = "output_ag_uni"
@@ -392,6 +393,17 @@ def report_diff_vs_published(spark: SparkSession, data_dir: str, model: str = co
     return publish.diff_vs_published(published(spark, data_dir), report_standard(spark, data_dir, model))
 
 
+def report_template_check(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The published report's rows that break the reporting template, with their faults.
+
+    All other rows are written to ``path`` as one CSV report, by default in a fresh folder.
+    """
+    checked = stored(template_check.template_faults(published(spark, data_dir), rules.report_rules()), "checked-report")
+    passed = checked.where(F.size("faults") == 0).select(*codes.TEMPLATE_COLUMNS)
+    csv.write_report(passed, path or fresh_dir(spark, "passed-report") + "/report.csv")
+    return checked.where(F.size("faults") > 0)
+
+
 # Balances and spreads.
 
 def region_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +432,11 @@ def report_effects_vs_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.effects_vs_base(raw_cube(spark, data_dir))
 
 
+def scenario_lookalikes(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Scenarios whose standard reports agree in part or whole."""
+    return changes.scenario_lookalikes(report_standard(spark, data_dir), tolerance)
+
+
 def report_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.value_changes(batches(spark, data_dir))
 
@@ -502,3 +519,10 @@ def stream_deliveries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.run_stream(stream, streams.DailyVolume(folder), folder + "/_checkpoint")
     return streams.read_daily(spark, folder)
 
+
+def stream_overdue_runs(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Faulty deliveries that were not replaced within ``days`` days, watched by a stream of delivery batches."""
+    folder = fresh_dir(spark, "stream-overdue")
+    stream, _ = _batch_stream(spark, data_dir)
+    streams.run_stream(stream, overdue.OverdueRuns(folder, days), folder + "/_checkpoint")
+    return overdue.read_overdue(spark, folder)

@@ -86,19 +86,15 @@ def restated_cells(batches: DataFrame) -> DataFrame:
     """Cells added, dropped, changed and unchanged by each redelivery of a run.
 
     A cell's value set in a batch is the set of its distinct values (NULL and
-    NaN one member each). Distinct (batch, cell, value) rows are tagged with
-    the comparison they belong to, as the later or the earlier side, and three
+    NaN one member each). Rows are tagged with the comparisons that their batch
+    belongs to, as the later or the earlier side, and three
     aggregations classify values, then cells, then comparisons. No value set is
     ever collected.
     """
     pairs = delivery_pairs(batches)
-    values = batches.select("batch_id", *RAW_CELL, "value").distinct()
-    later = values.join(pairs.select("batch_id"), "batch_id").select(
-        F.col("batch_id").alias("pair"), *RAW_CELL, "value", F.lit(1).alias("later"), F.lit(0).alias("earlier"))
-    earlier = values.join(
-        pairs.select(F.col("previous_batch_id").alias("batch_id"), F.col("batch_id").alias("pair")), "batch_id"
-    ).select("pair", *RAW_CELL, "value", F.lit(0).alias("later"), F.lit(1).alias("earlier"))
-    per_value = later.unionByName(earlier).groupBy("pair", *RAW_CELL, "value").agg(
+    sides = pairs.select("batch_id", F.col("batch_id").alias("pair"), F.lit(1).alias("later"), F.lit(0).alias("earlier")).unionByName(
+        pairs.select(F.col("previous_batch_id").alias("batch_id"), F.col("batch_id").alias("pair"), F.lit(0).alias("later"), F.lit(1).alias("earlier")))
+    per_value = batches.select("batch_id", *RAW_CELL, "value").join(sides, "batch_id").groupBy("pair", *RAW_CELL, "value").agg(
         F.max("later").alias("in_later"), F.max("earlier").alias("in_earlier"))
     per_cell = per_value.groupBy("pair", *RAW_CELL).agg(
         F.max("in_later").alias("in_later"),

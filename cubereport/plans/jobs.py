@@ -201,7 +201,7 @@ def list_scenarios(spark: SparkSession, data_dir: str, scenarios: Sequence[str]
 def scenario_file_manifest(spark: SparkSession, data_dir: str, prefix: str = "./") -> DataFrame:
     """Files the older job writes: one per scenario label, with its report row count."""
     cube = legacy_cube(spark, data_dir)
-    unfiltered = reports.report_unfiltered(cube, LEGACY)
+    unfiltered = stored(reports.report_unfiltered(cube, LEGACY), "unfiltered-report")  # read twice, built once
     return report.scenario_manifest(unfiltered, reports.filter_report(unfiltered, LEGACY), prefix)
 
 
@@ -390,7 +390,8 @@ def published_report_history(spark: SparkSession, data_dir: str, table: str | No
 
 
 def report_diff_vs_published(spark: SparkSession, data_dir: str, model: str = codes.DEFAULT_MODEL) -> DataFrame:
-    return publish.diff_vs_published(published(spark, data_dir), report_standard(spark, data_dir, model))
+    new = stored(report_standard(spark, data_dir, model), "new-report")  # read twice, built once
+    return publish.diff_vs_published(published(spark, data_dir), new)
 
 
 def report_template_check(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -32,6 +32,7 @@ from cubereport.sources.scan import REPORT_SCHEMA
 STATE = "state"
 CURRENT = "current"
 PIECES = "pieces"
+LABELS = "labels"
 REPORT = "report"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -114,10 +115,12 @@ class ReportUpsert(CurrentCubeUpsert):
     """``foreachBatch`` function maintaining the standard report.
 
     Each delivery contributes its plain report rows and its share of every total
-    (per-cell partial sums), both in ``folder/pieces``. After each micro-batch the
-    scenarios that its runs report, or reported before, are put together again from
-    the pieces of all current deliveries and replaced in ``folder/report``. A
-    sentinel row makes sure that a scenario is replaced even when it has no row left.
+    (per-cell partial sums), both in ``folder/pieces``. ``folder/labels`` lists the
+    scenarios of each delivery. After each micro-batch the scenarios that its runs
+    report, or reported before, are put together again and replaced in
+    ``folder/report``. Only the pieces of current deliveries with such a scenario are
+    read for it. A sentinel row makes sure that a scenario is replaced even when it
+    has no row left.
     """
 
     def apply(self, rows: DataFrame, standing: DataFrame, epoch_id: int) -> None:
@@ -129,15 +132,25 @@ class ReportUpsert(CurrentCubeUpsert):
                                     rules.summed_rows(matched).withColumn("total", F.lit(True)), keys])
         _overwrite(pieces.withColumn(MICRO_BATCH, F.lit(epoch_id)).select(*PIECE_SCHEMA.names),
                    posixpath.join(self.folder, PIECES), "delivery", MICRO_BATCH)
+        # Read back by micro-batch, so that the rules are not applied again. A delivery without rows has a NULL label.
+        written = self.pieces(rows.sparkSession).filter(F.col(MICRO_BATCH) == epoch_id)
+        label = F.when(F.col("total").isNotNull(), F.col("label")).alias("label")
+        _overwrite(written.select(RUN_KEY, "delivery", label, MICRO_BATCH).distinct(), posixpath.join(self.folder, LABELS), MICRO_BATCH)
+
+    def pieces(self, spark: SparkSession) -> DataFrame:
+        stored = spark.read.schema(PIECE_SCHEMA).parquet(posixpath.join(self.folder, PIECES))
+        return stored.withColumn("label", labels.scenario_label(*report.ALL_PARTS))
 
     def finish(self, standing: DataFrame) -> None:
         spark = standing.sparkSession
-        pieces = (spark.read.schema(PIECE_SCHEMA).parquet(posixpath.join(self.folder, PIECES))
-                  .filter(F.col("total").isNotNull()).withColumn("label", labels.scenario_label(*report.ALL_PARTS)))
+        known = spark.read.schema(LABEL_SCHEMA).parquet(posixpath.join(self.folder, LABELS)).filter(F.col("label").isNotNull())
         runs = standing.select(F.col("ALLRUN").alias(RUN_KEY))
-        touched = pieces.join(runs, RUN_KEY, "left_semi").select("label").distinct().checkpoint(eager=True)
+        touched = known.join(runs, RUN_KEY, "left_semi").select("label").distinct().checkpoint(eager=True)
         current = read_state(spark, self.folder).select(F.col("batch_id").alias("delivery"))
-        rows = pieces.join(current, "delivery", "left_semi").join(touched, "label", "left_semi")
+        needed = known.join(touched, "label", "left_semi").join(current, "delivery", "left_semi").select("delivery").distinct()
+        # Given as values, they select partitions; there are no more of them than of the partitions that Spark lists.
+        rows = (self.pieces(spark).filter(F.col("delivery").isin([r[0] for r in needed.collect()]) & F.col("total").isNotNull())
+                .join(touched, "label", "left_semi"))
         cells = list(rules.CELL_COLUMNS)
         totals = rows.filter("total").groupBy(*cells).agg(labels.strict_sum("Value").alias("Value"))
         shaped = report.shape_report(rows.filter("not total").select(*cells, "Value").unionByName(totals), codes.DEFAULT_MODEL)
@@ -153,6 +166,8 @@ PIECE_SCHEMA = T.StructType(
        T.StructField("delivery", T.LongType()), T.StructField(MICRO_BATCH, T.LongType())]
 )
 
+LABEL_SCHEMA = f"{RUN_KEY} string, delivery bigint, label string, {MICRO_BATCH} bigint"
+
 
 def read_report(spark: SparkSession, folder: str, model: str = codes.DEFAULT_MODEL,
                 scenarios: Sequence[str] = ()) -> DataFrame:

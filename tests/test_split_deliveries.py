@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cubereport.plans import ingest, reports
 from cubereport.sources import scan
 from cubereport.streaming import deliveries as streams
 from frames import diff, spark_rows
-from test_streaming import BATCHES, DDL, all_rows, stream_of
+from test_streaming import BATCHES, DDL, all_rows, delivery, land, r, stream_of
 
 
 @pytest.mark.parametrize("handler, read, want", [
@@ -31,6 +33,25 @@ def test_parts_of_deliveries_add_up_over_a_restart(spark, scratch, handler, read
     assert diff(spark_rows(read(spark, scratch + "/out", rows.schema)), spark_rows(want(rows))) is None
 
 
+def test_report_stream_reads_no_piece_it_does_not_need(spark, scratch):
+    row = r("food", 8.0)
+    other = [(*row[:6], "BASE", *row[7:])]
+    batches = [delivery(1, "0", 0, [r("food", 1.0)]), delivery(2, "1", 1, other), delivery(3, "0", 2, [r("food", 2.0)]),
+               delivery(4, "0", 3, [r("food", 3.0)])]
+    for k, rows in enumerate(batches):
+        land(spark, scratch + "/in", [rows])
+        if k == 3:  # made unreadable: a delivery that a newer one replaced, and one of another scenario
+            for unneeded in (1, 2):
+                paths = glob.glob(f"{scratch}/out/pieces/delivery={unneeded}/*/*.parquet")
+                assert paths
+                for path in paths:
+                    with open(path, "w") as f:
+                        f.write("not a table")
+        streams.run_stream(stream_of(spark, scratch + "/in"), streams.ReportUpsert(scratch + "/out"), scratch + "/ckpt")
+    got = {(x.Scenario, x.Value) for x in streams.read_report(spark, scratch + "/out").collect()}
+    assert got == {("SSP2-SPA0-BSALL", 3.0), ("SSP2-SPA0-BASE", 8.0)}
+
+
 def test_reingested_run_leaves_no_old_row_behind(spark, scratch):
     good = ("1", "food", "1000 t", "EUR", "WHT", "SSP2", "SPA0", "BSALL", "2030", 1.0)
     bad = ("1 ", None, *good[2:])

@@ -227,13 +227,11 @@ def write_dated_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_per_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy preset run end to end into a fresh folder, every scenario file read back.
 
-    Each row carries the name of the file it was read from (file metadata
-    gives it percent-encoded; ``+`` is protected before decoding).
+    Each row carries the name of the file it was read from.
     """
     prefix = fresh_dir(spark, "scenario-files") + "/"
     result = run.run_preset(spark, "legacy", table_path(data_dir, LEGACY_EXPORT), prefix)
-    return (csv.read_scenario_file(spark, list(result.files))
-            .withColumn("file_name", F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))))
+    return csv.read_scenario_file(spark, list(result.files), file_name=True)
 
 
 # Audits.
@@ -473,8 +471,7 @@ def report_preset_files(spark: SparkSession, data_dir: str, model: str = "LandMo
         names = [os.path.basename(f) for f in result.files]
         files = spark.createDataFrame([(name, n.removesuffix(ending), n) for n in names], "preset string, stem string, file_name string")
         read = csv.read_scenario_file if legacy else csv.read_report_csv
-        found = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        counts = read(spark, list(result.files)).groupBy(found.alias("file_name")).agg(F.count("*").alias("rows"))
+        counts = read(spark, list(result.files), file_name=True).groupBy("file_name").agg(F.count("*").alias("rows"))
         part = files.join(counts, "file_name", "left").select("preset", "stem", "file_name", F.coalesce("rows", F.lit(0)).alias("rows"))
         listed = part if listed is None else listed.unionByName(part)
     return listed

@@ -9,7 +9,8 @@ file in place, and the user's output folder is never overwritten as a whole.
 Assembling one report file is a sequential byte copy through the Spark driver
 with a constant-size buffer; for very large outputs ``single_file=False`` keeps
 the folder of part files instead. Per-scenario files are written whole by
-Spark tasks and only renamed, but for very large scenarios.
+Spark tasks and only renamed, but for very large scenarios. Files are read
+back in parallel, however large.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubereport.functions import codes
 from cubereport.sinks.files import FileSystem
@@ -103,9 +105,60 @@ def write_dated_report(
     return write_report(df, posixpath.join(out_dir.rstrip("/"), dated_name(label, suffix, date)), single_file)
 
 
-def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report CSV back with the template schema, empty fields as NULL."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(REPORT_SCHEMA).csv(path)
+def _file_name():
+    """Name of the file a row is read from (metadata gives it percent-encoded; ``+`` is protected before decoding)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _odd_quotes():
+    """1 for a line with an odd number of quotes: a quoted field with a line break begins or ends there."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
+
+def _joined_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The records below the header of CSV files with line breaks inside fields, in file order.
+
+    Lines with an odd number of quotes come in pairs, one where a record is broken and one
+    where it is whole again. Counting them, first by piece of a file and then within each
+    piece, tells which lines belong together.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), _file_name().alias("file_name"), _odd_quotes().alias("odd"),
+        F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("place"))
+    earlier_pieces = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = lines.groupBy("file", "piece").agg(F.sum("odd").alias("n")).select(
+        "file", "piece", F.coalesce(F.sum("n").over(earlier_pieces), F.lit(0)).alias("before"))
+    earlier_lines = Window.partitionBy("file", "piece").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    counted = lines.join(pieces, ["file", "piece"]).select(
+        "*", (F.col("before") + F.coalesce(F.sum("odd").over(earlier_lines), F.lit(0))).alias("breaks"),
+        ((F.col("piece") == 0) & (F.count("*").over(earlier_lines) == 0)).alias("header"))
+    whole = (F.col("odd") == 0) & (F.col("breaks") % 2 == 0)
+    parts = F.array_sort(F.collect_list(F.struct("piece", "place", "value")))
+    records = counted.groupBy("file", "file_name", F.when(whole, F.struct("piece", "place")).alias("line"),
+                              F.when(~whole, F.floor(F.col("breaks") / 2)).alias("pair")).agg(
+        F.max("header").alias("header"), F.min(F.struct("piece", "place")).alias("start"),
+        F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("record"))
+    return records.where(~F.col("header")).orderBy("file", "start").select("file_name", F.rtrim("record", F.lit("\r")).alias("record"))
+
+
+def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, **options: str) -> DataFrame:
+    """Read CSV files with a header, large ones in many tasks; ``file_name`` is added to the columns of ``schema``.
+
+    Spark splits files at line ends, which quoted fields may hold as well. Files with such
+    fields are therefore read as lines, and their records are put together again.
+    """
+    options = {**CSV_READ_OPTIONS, **options}
+    if spark.read.text(path).where(_odd_quotes() == 1).isEmpty():
+        lines = spark.read.options(**{**options, "multiLine": "false"}).schema(schema).csv(path)
+        return lines.select("*", _file_name().alias("file_name"))
+    parsed = F.from_csv("record", F.lit(schema.toDDL()), {**options, "lineSep": "\n"})
+    return _joined_records(spark, path).select(parsed.alias("row"), "file_name").select("row.*", "file_name")
+
+
+def read_report_csv(spark: SparkSession, path: str | Sequence[str], file_name: bool = False) -> DataFrame:
+    """Read a report CSV back with the template schema, empty fields as NULL; on demand with each row's file name."""
+    rows = read_csv(spark, path, REPORT_SCHEMA)
+    return rows if file_name else rows.drop("file_name")
 
 
 # Per-scenario files in the older job's format: every text field quoted with
@@ -202,8 +255,7 @@ def write_per_scenario(report: DataFrame, prefix: str, scenarios: Sequence[str])
     return written
 
 
-def read_scenario_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read one per-scenario file back with the template schema, NA as NULL."""
-    opts = {**CSV_READ_OPTIONS, "nullValue": codes.MISSING_PART, "nanValue": "NaN",
-            "positiveInf": "Inf", "negativeInf": "-Inf"}
-    return spark.read.options(**opts).schema(REPORT_SCHEMA).csv(path)
+def read_scenario_file(spark: SparkSession, path: str | Sequence[str], file_name: bool = False) -> DataFrame:
+    """Read per-scenario files back with the template schema, NA as NULL; on demand with each row's file name."""
+    rows = read_csv(spark, path, REPORT_SCHEMA, nullValue=codes.MISSING_PART, nanValue="NaN", positiveInf="Inf", negativeInf="-Inf")
+    return rows if file_name else rows.drop("file_name")

@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cubereport.plans import jobs
 from cubereport.plans.run import run_preset
@@ -38,6 +39,28 @@ def test_report_round_trip(spark, scratch):
     assert diff(back, spark_rows(spark.createDataFrame(want, REPORT_SCHEMA))) is None
 
 
+@pytest.mark.parametrize("text", ["plain", 'a "b", c', "two\nlines", 'a\r\n"b"\n\n,c', "\n"])
+def test_one_large_file_is_read_by_several_tasks(spark, scratch, text):
+    """Made-up labels with quotes and line breaks, in a file cut at many places."""
+    made = spark.range(3_000).select(F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(text)).otherwise("x").alias("text"))
+    rows = made.selectExpr("'M' as Model", "concat('S-', id % 2) as Scenario", "text as Region", "string(id) as Item", "text as Variable",
+                           "2030 as Year", "'t' as Unit", "double(id) as Value").coalesce(1)
+    target = os.path.join(scratch, "report.csv")
+    csv.write_report(rows, target)
+    written = csv.write_per_scenario(rows, scratch + "/", ["S-0", "S-1"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+    try:
+        back = csv.read_report_csv(spark, target)
+        assert "\n" in text or back.rdd.getNumPartitions() > 5
+        assert [tuple(r) for r in back.collect()] == [tuple(r) for r in rows.collect()]
+        named = csv.read_scenario_file(spark, written, file_name=True)
+        assert diff(spark_rows(named.drop("file_name")), spark_rows(rows)) is None
+        assert named.where("file_name != concat(Scenario, '_for_accelerator.csv')").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_empty_report_is_header_only(spark, scratch):
     target = os.path.join(scratch, "empty.csv")
     csv.write_report(spark.createDataFrame([], REPORT_SCHEMA), target)

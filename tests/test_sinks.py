@@ -61,6 +61,16 @@ def test_one_large_file_is_read_by_several_tasks(spark, scratch, text):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize("job", ["write_dated_report"])
+def test_written_reports_are_read_back_by_several_tasks(spark, small_dir, job):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert getattr(jobs, job)(spark, small_dir).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_empty_report_is_header_only(spark, scratch):
     target = os.path.join(scratch, "empty.csv")
     csv.write_report(spark.createDataFrame([], REPORT_SCHEMA), target)

@@ -444,7 +444,7 @@ def report_wide_per_run(spark: SparkSession, data_dir: str, model: str = codes.D
     """The wide report written as one dated CSV file and read back."""
     wide = changes.wide_per_run(raw_cube(spark, data_dir), model)
     path = csv.write_dated_report(wide, fresh_dir(spark, "wide"), model, "wide")
-    return spark.read.options(**csv.CSV_READ_OPTIONS).schema(wide.schema).csv(path)
+    return csv.read_csv(spark, path, wide.schema).drop("file_name")
 
 
 # Presets run to their files.

@@ -61,7 +61,7 @@ def test_one_large_file_is_read_by_several_tasks(spark, scratch, text):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
-@pytest.mark.parametrize("job", ["write_dated_report", "write_report_csv", "report_wide_per_run"])
+@pytest.mark.parametrize("job", ["write_dated_report", "write_report_csv", "report_wide_per_run", "report_user_settings"])
 def test_written_reports_are_read_back_by_several_tasks(spark, small_dir, job):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")

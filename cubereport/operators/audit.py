@@ -49,9 +49,15 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows occurring at least twice, with their number of copies.
 
     NULL equals NULL and NaN equals NaN; labels compare by exact bytes.
+
+    Nearly all rows are distinct, so counting while reading would hold all rows of a
+    file's piece in memory, however well they are compressed there. Adaptive execution
+    first deals them to tasks of about equal size, equal rows together unless there
+    are too many of them for one task.
     """
     return (
-        raw.groupBy(*raw.columns)
+        raw.withColumn("_row_hash", F.xxhash64(*raw.columns)).hint("rebalance", "_row_hash")
+        .groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from cubereport.operators import deliveries
+from cubereport.operators import audit, deliveries
 from cubereport.plans import jobs, reports
 
 
@@ -72,3 +72,12 @@ def test_current_cube_decides_on_batch_summary(spark, small_dir):
     text = plan_text(deliveries.current_cube(jobs.batches(spark, small_dir)))
     assert "LeftSemi" in text
     assert "Window" not in text
+
+
+def test_repeated_rows_are_counted_only_after_rows_are_dealt_to_tasks(spark):
+    """A task that reads a well compressed file would otherwise hold all its rows. Every second row is the same here."""
+    rows = spark.range(2000).selectExpr("if(id % 2 = 0, null, string(id % 900)) as label", "if(id % 2 = 0, double('NaN'), 1.0) as value")
+    counted = audit.repeated_rows(rows)
+    above, below = plan_text(counted).split("REBALANCE", 1)
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert {r.copies: r["count"] for r in counted.groupBy("copies").count().collect()} == {1000: 1, 3: 100, 2: 350}

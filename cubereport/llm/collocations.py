@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +16,27 @@ from cubereport.llm.storage import stored
 
 # Bits that mark the phrases worth counting; some 16 MB, whatever the size of the corpus.
 MARK_BITS = 1 << 27
-# Different phrases that a task counts before it hands them on, and words of a text looked at together.
-HELD_PHRASES = 400_000
-SLICE_WORDS = 200_000
+# Bytes of texts that a task counts together, and how many of their words at most.
+HELD_BYTES = 4_000_000
+SLICE_WORDS = 1_000_000
+# Bits for the number of a word in a slice; three such numbers fit in a long.
+WORD_BITS = 21
 # Stands between the pieces of a text; no word can hold it.
 BREAK = b"."
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 EXACT = "decimal(18,0)"
 
 
-def words_and_breaks(text: bytes | None) -> list[bytes]:
-    """The words of a text, A to Z in lower case, with a break wherever a phrase cannot go on."""
-    return (text or b"").lower().translate(BREAKS).replace(BREAK, b" . ").split()
+def words_and_breaks(texts: list[bytes]) -> pa.Array:
+    """The words of texts, A to Z in lower case, with a break wherever a phrase cannot go on."""
+    spaced = BREAK.join(texts).lower().translate(BREAKS).replace(BREAK, b" . ")
+    return pc.ascii_split_whitespace(pa.array([spaced], pa.large_binary()).cast(pa.large_string())).flatten()
 
 
 def phrase_marks(phrases: DataFrame) -> bytes:
     """A set of phrases as a table of bits: all of them are in it, and few others."""
-    place = F.pmod(F.crc32("phrase"), F.lit(MARK_BITS)) + 1
+    mixed = F.aggregate(F.split("phrase", " "), F.lit(0).cast("bigint"), lambda before, word: before * 31 + F.crc32(word))
+    place = F.pmod(mixed, F.lit(MARK_BITS)) + 1
     parts = (phrases.groupBy(F.bitmap_bucket_number(place).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
     marks = bytearray(MARK_BITS // 8)
@@ -40,43 +45,62 @@ def phrase_marks(phrases: DataFrame) -> bytes:
     return bytes(marks)
 
 
-def count_phrases(docs: DataFrame, size: int, worth: Callable[[bytes], list[bytes]] | None = None,
-                  marks: bytes = b"") -> DataFrame:
-    """How often each phrase of ``size`` words occurs in each lang: lang, phrase, a.
+def _marked(marks: bytes, hashes: list[np.ndarray]) -> np.ndarray:
+    """Which phrases are among ``marks``, given the hashes of their first words, of their second words and so on."""
+    place = hashes[0]
+    for following in hashes[1:]:
+        place = place * 31 + following
+    place = place % MARK_BITS
+    return (np.frombuffer(marks, np.uint8)[place >> 3] >> (place & 7) & 1).astype(bool)
 
-    Only phrases whose ``worth`` parts are all among ``marks`` are counted (and a few
-    others). The empty phrase stands for all words together.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(marks)
 
-    def marked(part: bytes) -> bool:
-        place = zlib.crc32(part) % MARK_BITS
-        return shared.value[place >> 3] >> (place & 7) & 1
+def count_phrases(docs: DataFrame, size: int, starts: bytes = b"", ends: bytes = b"") -> DataFrame:
+    """How often each phrase of ``size`` words occurs in each lang: lang, phrase, a.
 
-    def rows(held: dict) -> pa.RecordBatch:
-        kept = [(lang, phrase, n) for lang, counts in held.items() for phrase, n in counts.items()
-                if BREAK not in phrase and (worth is None or all(map(marked, worth(phrase))))]
-        lang, phrase, n = zip(*kept) if kept else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()),
+    With marks, only phrases are counted that are among ``starts`` without their last
+    word and among ``ends`` without their first one (and a few others). Both are given or none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((starts, ends))
+
+    def counts(lang: str, words: pa.Array) -> pa.RecordBatch:
+        coded = words.dictionary_encode()
+        names, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+        is_word = pc.invert(pc.is_in(names, pa.array(["", BREAK.decode()]))).to_numpy(zero_copy_only=False)
+        phrase = [codes[k:len(codes) - size + 1 + k] for k in range(size)]
+        kept = np.logical_and.reduce([is_word[word] for word in phrase])
+        phrase = [word[kept] for word in phrase]
+        if any(shared.value):
+            hashes = np.fromiter(map(zlib.crc32, names.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64, len(names))
+            for marks, part in zip(shared.value, (slice(0, -1), slice(1, None))):
+                kept = _marked(marks, [hashes[word] for word in phrase[part]])
+                phrase = [word[kept] for word in phrase]
+        keys = np.zeros(len(phrase[0]), np.int64)
+        for word in phrase:
+            keys = keys << WORD_BITS | word
+        keys, n = np.unique(keys, return_counts=True)
+        parts = [names.take(pa.array(keys >> WORD_BITS * k & (1 << WORD_BITS) - 1)) for k in reversed(range(size))]
+        return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(n)), pc.binary_join_element_wise(*parts, " "),
                                            pa.array(n, pa.int64())], ["lang", "phrase", "a"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Counter] = {}
+    def rows(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in held.items():
+            words = words_and_breaks(texts)
+            for start in range(0, len(words) - size + 1, SLICE_WORDS):
+                yield counts(lang, words.slice(start, SLICE_WORDS + size - 1))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
-                words, counts = words_and_breaks(text.as_py()), held.setdefault(lang, Counter())
-                if size == 1:
-                    counts[b""] += len(words) - words.count(BREAK)
-                for start in range(0, len(words), SLICE_WORDS):
-                    part = words[start:start + SLICE_WORDS + size - 1]
-                    counts.update(part if size == 1 else map(b" ".join, zip(*(islice(part, k, None) for k in range(size)))))
-                    if sum(map(len, held.values())) > HELD_PHRASES:
-                        yield rows(held)
-                        held = {lang: (counts := Counter())}
-        yield rows(held)
+                held[lang].append(text.as_py() or b"")
+                n += len(held[lang][-1])
+                if n > HELD_BYTES:
+                    yield from rows(held)
+                    held, n = defaultdict(list), 0
+        yield from rows(held)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return texts.mapInArrow(count, "lang string, phrase string, a bigint").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return texts.mapInArrow(counted, "lang string, phrase string, a bigint").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
 def cut_score(a: str = "a", left: str = "l", right: str = "r") -> Column:
@@ -126,8 +150,10 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least_count: int = 10, coveri
     """
     docs = docs.select("lang", "text")
     all_words = stored(count_phrases(docs, 1), "words")
-    words = all_words.where((F.col("a") >= least_count) & (F.col("phrase") != ""))
-    pairs = stored(_scored_pairs(words, count_phrases(docs, 2, bytes.split, phrase_marks(words)).where(F.col("a") >= least_count)), "pairs")
+    words = all_words.where(F.col("a") >= least_count)
+    frequent = phrase_marks(words)
+    pairs = stored(_scored_pairs(words, count_phrases(docs, 2, frequent, frequent).where(F.col("a") >= least_count)), "pairs")
+    endings = phrase_marks(pairs)
 
     best_next = pairs.groupBy("lang", F.col("first").alias("last")).agg(F.max("score").alias("next"))
     bound = F.expr("(a * 1000000BD) div l")
@@ -143,7 +169,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least_count: int = 10, coveri
         open_langs = stored(open_langs.select("lang", "floor", above.alias("above")), "limits")
         frontier = prefixes.join(open_langs, "lang").where((F.col("reach") >= F.col("floor")) & F.coalesce(F.col("reach") < F.col("above"), F.lit(True)))
         texts = docs.join(open_langs.select(F.col("lang").alias("open")), F.coalesce("lang", F.lit("und")) == F.col("open"), "left_semi")
-        grown = count_phrases(texts, 3, lambda phrase: [phrase.rpartition(b" ")[0]], phrase_marks(frontier)).where(F.col("a") >= least_count)
+        grown = count_phrases(texts, 3, phrase_marks(frontier), endings).where(F.col("a") >= least_count)
         exact = grown.join(frontier.select("lang", F.col("phrase").alias("start")),
                            (grown["lang"] == frontier["lang"]) & (F.substring_index(grown["phrase"], " ", 2) == F.col("start")), "left_semi")
         found = stored(_scored_triples(words, pairs, exact), "triples")
@@ -163,7 +189,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least_count: int = 10, coveri
             break
         depth *= 4
 
-    n = all_words.where("phrase = ''").select("lang", F.col("a").alias("n"))
+    n = all_words.groupBy("lang").agg(F.sum("a").alias("n"))
     rank = F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)")
     return (settled.withColumn("rank", rank).where(F.col("rank") <= top).join(n, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

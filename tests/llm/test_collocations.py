@@ -57,3 +57,12 @@ def test_limit_falls_until_enough_phrases_are_settled(spark):
     assert {r.phrase for r in found[:60]} == {f"a{k} b{k} c{k}" for k in range(60)}
     assert len(found) == 70 and found[60].phrase.startswith("x")
     assert collocations.mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_triples_with_a_rare_pair_at_either_end_are_not_counted(spark, monkeypatch):
+    """Texts are counted a few at a time here; the sums are those of all texts."""
+    monkeypatch.setattr(collocations, "HELD_BYTES", 40)
+    docs = spark.createDataFrame([("xx", "a b c d, A b c"), ("xx", "a b e. z b c"), ("yy", "a b c"), (None, "a b\na b c")] * 5, "lang string, text string")
+    starts, ends = (collocations.phrase_marks(spark.createDataFrame([(pair,)], "phrase string")) for pair in ("a b", "b c"))
+    found = collocations.count_phrases(docs, 3, starts, ends).collect()
+    assert {tuple(r) for r in found} == {("xx", "a b c", 10), ("yy", "a b c", 5), ("und", "a b c", 5)}
